@@ -91,8 +91,8 @@ def parse_duration_minutes(c) -> Column:
     """'H:MM' (blanks around ignored) to minutes; any other form gives null."""
     t = F.trim(_col(c))
     ok = t.rlike(r"^[0-9]+:[0-9]+$")
-    hours = F.try_cast(F.split_part(t, F.lit(":"), F.lit(1)), "int")
-    minutes = F.try_cast(F.split_part(t, F.lit(":"), F.lit(2)), "int")
+    hours = F.split_part(t, F.lit(":"), F.lit(1)).try_cast("int")
+    minutes = F.split_part(t, F.lit(":"), F.lit(2)).try_cast("int")
     return F.when(ok, hours * 60 + minutes)
 
 
