@@ -22,7 +22,8 @@ SESSION_DEFAULTS = {
 def get_session(app: str = "gridcast", master: str | None = None,
                 shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with the defaults above; ``master`` only for local runs."""
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
