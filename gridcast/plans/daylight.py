@@ -98,13 +98,14 @@ def build_daylight_local(sun: DataFrame, areas: DataFrame, start: str = DATE_STA
                          seconds_of_day(wall).alias("_now_s"))
     sun_keys = sun.select("area", F.col("date").alias("_local_date"), "sunrise_avg_seconds", "sunset_avg_seconds")
     joined = local.join(sun_keys, ["area", "_local_date"], "left")
-    fwd = Window.partitionBy("area").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy("area").orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
-    filled = joined
-    for c in ["sunrise_avg_seconds", "sunset_avg_seconds"]:
-        filled = filled.withColumn(c, F.last(c, ignorenulls=True).over(fwd))
-    for c in ["sunrise_avg_seconds", "sunset_avg_seconds"]:
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(bwd)))
+    # Forward fill, then the first known value for leading gaps: one sort per area serves both frames.
+    order = Window.partitionBy("area").orderBy("timestamp")
+    fwd = order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = joined.select(
+        "area", "timestamp", "_now_s",
+        *[F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.first(c, ignorenulls=True).over(whole)).alias(c)
+          for c in ["sunrise_avg_seconds", "sunset_avg_seconds"]])
     rise, set_, now = F.col("sunrise_avg_seconds"), F.col("sunset_avg_seconds"), F.col("_now_s")
     secs = (set_ - rise).cast("int")
     out = filled.select(
