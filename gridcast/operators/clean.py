@@ -24,10 +24,19 @@ def in_period(c, start: str = PERIOD_START, end: str = PERIOD_END) -> Column:
 def first_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """One row per key: the values of the row with the smallest ``order`` tuple.
 
-    A hash aggregate with map-side partial aggregation (``min_by``), so a hot
-    key is reduced inside each input partition before the shuffle and never
-    gathered whole into one task. The kept row's nulls stay (no merging).
+    An aggregate with map-side partial aggregation (``min_by``), so a hot key
+    is reduced inside each input partition before the shuffle and never
+    gathered whole into one task. With a single numeric order column every
+    value gets its own ``min_by``, whose buffers are fixed-width, so Spark
+    runs a hash aggregate; other orders keep the row as one struct. Rows that
+    tie on the order are copies of each other, so both forms pick the same
+    row. The kept row's nulls stay (no merging).
     """
+    numeric = {"bigint", "int", "smallint", "tinyint", "double", "float", "timestamp", "date"}
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    if len(order) == 1 and types.get(order[0]) in numeric:
+        aggs = [F.min_by(F.col(v), F.col(order[0])).alias(v) for v in values]
+        return df.groupBy(*keys).agg(*aggs)
     order_col = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
     kept = F.min_by(F.struct(*[F.col(v) for v in values]), order_col).alias("_kept")
     return df.groupBy(*keys).agg(kept).select(*keys, *[F.col("_kept")[v].alias(v) for v in values])
