@@ -30,8 +30,11 @@ def parse_utc(c) -> Column:
     depends on the session time zone.
     """
     c = _col(c)
-    iso = F.try_to_timestamp(c, F.lit(ISO_OFFSET_PATTERN))
-    naive = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(NAIVE_PATTERN + "X"))
+    sep = F.substring(c, 11, 1)
+    # Cheap shape checks first, so each text reaches at most the one parser it can match.
+    iso = F.when(sep == "T", F.try_to_timestamp(c, F.lit(ISO_OFFSET_PATTERN)))
+    naive = F.when((sep == " ") & (F.length(c) == 19),
+                   F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(NAIVE_PATTERN + "X")))
     return F.coalesce(iso, naive)
 
 

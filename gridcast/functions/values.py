@@ -34,7 +34,8 @@ def is_missing(c, is_double: bool) -> Column:
 
 def folder_of(path) -> Column:
     """The folder directly holding a file, lower-cased ('a/b/city/file.csv' gives 'city')."""
-    return F.lower(F.regexp_extract(_col(path), r"([^/]+)/[^/]*$", 1))
+    last_two = F.substring_index(_col(path), "/", -2)
+    return F.lower(F.when(F.instr(last_two, "/") > 0, F.substring_index(last_two, "/", 1)).otherwise(F.lit("")))
 
 
 def file_stem(path) -> Column:

@@ -39,9 +39,20 @@ def require_columns(df: DataFrame, names, what: str = "input") -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """One raw table stored as ``<root>/<name>.parquet``.
+
+    A small table stored as one row group scans as a single task, which would
+    leave the per-row parsing to one core; such inputs (fewer scan partitions
+    than the cluster's parallelism) are spread round-robin first. Large inputs
+    already scan in many partitions and are left as they are.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 class Tables:
