@@ -117,3 +117,33 @@ missing AS (SELECT a.area, h.h FROM areas a CROSS JOIN hours h
 runs AS (SELECT area, h, epoch(h) / 3600 - row_number() OVER (PARTITION BY area ORDER BY h) AS grp FROM missing)
 SELECT area, min(h) AS gap_start, count(*) AS gap_hours FROM runs GROUP BY area, grp
 """
+
+LOAD_LAGS_SQL = f"""
+WITH e AS ({PREPARE_ENERGY_SQL})
+SELECT e.area, e.timestamp, e.load_mw, l1.load_mw AS load_lag_1, l24.load_mw AS load_lag_24,
+       l168.load_mw AS load_lag_168
+FROM e
+LEFT JOIN e l1 ON l1.area = e.area AND l1.timestamp = e.timestamp - INTERVAL 1 HOUR
+LEFT JOIN e l24 ON l24.area = e.area AND l24.timestamp = e.timestamp - INTERVAL 24 HOUR
+LEFT JOIN e l168 ON l168.area = e.area AND l168.timestamp = e.timestamp - INTERVAL 168 HOUR
+"""
+
+LOAD_LAGS_BY_ROWS_SQL = f"""
+WITH e AS ({PREPARE_ENERGY_SQL})
+SELECT area, timestamp, load_mw,
+       lag(load_mw, 1) OVER w AS load_lag_1, lag(load_mw, 24) OVER w AS load_lag_24,
+       lag(load_mw, 168) OVER w AS load_lag_168
+FROM e WINDOW w AS (PARTITION BY area ORDER BY timestamp)
+"""
+
+NAIVE_FORECAST_ERRORS_SQL = f"""
+WITH l AS ({LOAD_LAGS_SQL}),
+t AS (SELECT area, load_mw, CAST(isodow(timestamp) >= 6 AS INTEGER) AS is_weekend, 24 AS lag_hours,
+             load_lag_24 AS f FROM l WHERE timestamp >= TIMESTAMP '2019-01-01 00:00:00'
+      UNION ALL
+      SELECT area, load_mw, CAST(isodow(timestamp) >= 6 AS INTEGER), 168, load_lag_168 FROM l
+      WHERE timestamp >= TIMESTAMP '2019-01-01 00:00:00')
+SELECT area, lag_hours, is_weekend, count(*) AS n, avg(abs(f - load_mw)) AS mae,
+       sqrt(avg((f - load_mw) * (f - load_mw))) AS rmse
+FROM t WHERE isfinite(load_mw) AND isfinite(f) GROUP BY area, lag_hours, is_weekend
+"""
