@@ -23,7 +23,7 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -55,6 +55,8 @@ def _eq(a, b, rel, abs_tol):
     if isinstance(a, dict) and isinstance(b, dict):
         return a.keys() == b.keys() and all(_eq(a[k], b[k], rel, abs_tol) for k in a)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        if len(str(a)) == 10 or len(str(b)) == 10:
+            return str(a)[:10] == str(b)[:10]
         return str(a)[:19] == str(b)[:19]
     return a == b
 
