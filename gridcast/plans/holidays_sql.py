@@ -52,3 +52,13 @@ SELECT country, count(*) AS n_years, avg(n_holidays) AS mean, stddev_samp(n_holi
        quantile_cont(n_holidays, 0.75) AS q75, max(n_holidays)::DOUBLE AS max
 FROM ({HOLIDAYS_PER_YEAR_SQL}) GROUP BY country
 """
+
+BUILD_CALENDAR_SQL = f"""
+WITH h AS (SELECT DISTINCT country, date FROM ({PREPARE_HOLIDAYS_SQL}) WHERE date IS NOT NULL),
+c AS (SELECT DISTINCT country FROM holiday_pages),
+hrs AS (SELECT unnest(generate_series(TIMESTAMP '2015-01-01 00:00:00', TIMESTAMP '2019-12-31 23:00:00',
+                                      INTERVAL 1 HOUR)) AS ts)
+SELECT c.country, hrs.ts AS timestamp, CAST(isodow(hrs.ts) - 1 AS INTEGER) AS weekday,
+       CAST(isodow(hrs.ts) >= 6 AS INTEGER) AS is_weekend, CAST(h.date IS NOT NULL AS INTEGER) AS is_holiday
+FROM c CROSS JOIN hrs LEFT JOIN h ON h.country = c.country AND h.date = CAST(hrs.ts AS DATE)
+"""

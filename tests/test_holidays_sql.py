@@ -15,6 +15,15 @@ CASES = [
 ]
 
 
+def test_calendar_matches_sql(spark, sf):
+    got = jobs.build_calendar(spark, sf)
+    expected = spark.createDataFrame(duckdb_result(holidays_sql.BUILD_CALENDAR_SQL, sf)).select(got.columns)
+    expected = expected.selectExpr("country", "cast(timestamp as timestamp) as timestamp", "weekday",
+                                   "is_weekend", "is_holiday")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_job_matches_sql(spark, request, folder, name, sql, keys):
