@@ -28,7 +28,7 @@ def test_places_decode_and_round(spark):
         ("A", "st_pölten", 48.204123, 15.623457), ("A", "x", None, None)]
 
 
-def test_day_length_close_to_reference_table(vienna):
+def test_day_length_close_to_published_table(vienna):
     places, areas = vienna
     sun = daylight.build_sun_table(daylight.station_sun_times(places, "2019-01-01", "2019-12-31"), areas)
     mid = rows_of(sun.filter(F.dayofmonth("date") == 15).orderBy("date"))
