@@ -363,3 +363,31 @@ def forecast_load_per_station(spark, root, params: forecast.GbtParams = forecast
     n_feat = spark.createDataFrame([(a, len(f)) for a, f in run.features_by_area.items()],
                                    "area string, n_features int")
     return run.metrics().join(n_feat, "area").select("area", "n_features", "n_train", "n_test", "rmse", "mae")
+
+
+def forecast_refresh_incremental(spark, root) -> DataFrame:
+    """Stream the market lines into the energy table, then refresh features and forecasts of changed hours.
+
+    Static inputs (regional weather, sun table, holidays) are built once and
+    stored; the all-lags models per area come from ``forecast_run``. Returns
+    the newest forecast of every refreshed test hour.
+    """
+    from gridcast.session import scratch_dir
+    from gridcast.streaming import refresh, upsert
+    t = _t(spark, root)
+    base = scratch_dir(spark, "forecast-refresh")
+    energy_table = f"{base}/energy"
+    upsert.stream_energy_upsert(spark, root, energy_table, f"{base}/energy-checkpoint",
+                                file_glob="energy_raw.parquet")
+    stored = {}
+    for name, df in [("regional", regional_weather(spark, root)), ("sun", build_sun_table(spark, root)),
+                     ("holidays", prepare_holidays(spark, root))]:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        stored[name] = spark.read.parquet(f"{base}/{name}")
+    run = forecast_run(spark, root)
+    inputs = refresh.RefreshInputs(energy_table=energy_table, regional=stored["regional"], sun=stored["sun"],
+                                   areas=t.market_areas, pages=t.holiday_pages, holidays=stored["holidays"],
+                                   models=run.models, features=forecast.FEATURE_SETS["all_lags"],
+                                   output=f"{base}/out")
+    refresh.start_refresh(spark, inputs, f"{base}/refresh-checkpoint").awaitTermination()
+    return refresh.current_forecasts(spark, f"{base}/out")
