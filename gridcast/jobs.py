@@ -236,7 +236,7 @@ def build_feature_table(spark, root) -> DataFrame:
 def build_station_feature_table(spark, root) -> DataFrame:
     t = _t(spark, root)
     return features.build_station_feature_table(prepare_energy(spark, root), station_temperatures(spark, root),
-                                                build_daylight_local(spark, root), t.market_areas,
+                                                build_sun_table(spark, root), t.market_areas,
                                                 t.holiday_pages, prepare_holidays(spark, root))
 
 

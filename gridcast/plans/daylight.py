@@ -82,38 +82,89 @@ def add_daylight_by_utc_date(df: DataFrame, sun: DataFrame) -> DataFrame:
     return (df.withColumn("_date", utc_date("timestamp")).join(daily, ["area", "_date"], "left").drop("_date"))
 
 
-def build_daylight_local(sun: DataFrame, areas: DataFrame, start: str = DATE_START, end: str = DATE_END,
-                         check: bool = True) -> DataFrame:
-    """Hourly daylight features on the local date of each area, with gaps filled in time order.
-
-    Missing sunrise and sunset seconds take the last earlier value, then leading
-    gaps the first later one. The fill windows run per area over its hours,
-    which are bounded by the period, so no window spans all data.
+def filled_local_sun(sun: DataFrame, areas: DataFrame, start: str = DATE_START, end: str = DATE_END) -> DataFrame:
+    """Sunrise and sunset seconds per area and local date, gaps filled in date order.
+
+    Covers every local date that an hour of the period falls on in the area's
+    zone. Each hour takes its local date's values, and local dates rise with
+    time, so filling the daily series equals filling the hourly one, at a
+    24th of the rows: missing values take the last earlier known value, then
+    leading gaps the first later one. Windows run per area over its dates.
     """
     zones = areas.select("area", "time_zone")
     present = sun.select("area").distinct().join(zones, "area")
-    hours = hours_of_day(date_spine(present, start, end))
-    wall = local_wall_clock("timestamp", F.col("time_zone"))
-    local = hours.select("area", "timestamp", F.to_date(wall).alias("_local_date"),
-                         seconds_of_day(wall).alias("_now_s"))
+    first = F.to_timestamp(F.lit(f"{start} 00:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
+    last = F.to_timestamp(F.lit(f"{end} 23:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
+    tz = F.col("time_zone")
+    dates = present.select("area", F.explode(F.sequence(F.to_date(local_wall_clock(first, tz)),
+                                                        F.to_date(local_wall_clock(last, tz)))).alias("_local_date"))
     sun_keys = sun.select("area", F.col("date").alias("_local_date"), "sunrise_avg_seconds", "sunset_avg_seconds")
-    joined = local.join(sun_keys, ["area", "_local_date"], "left")
-    # Forward fill, then the first known value for leading gaps: one sort per area serves both frames.
-    order = Window.partitionBy("area").orderBy("timestamp")
+    joined = dates.join(sun_keys, ["area", "_local_date"], "left")
+    order = Window.partitionBy("area").orderBy("_local_date")
     fwd = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = joined.select(
-        "area", "timestamp", "_now_s",
+    return joined.select(
+        "area", "_local_date",
         *[F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.first(c, ignorenulls=True).over(whole)).alias(c)
           for c in ["sunrise_avg_seconds", "sunset_avg_seconds"]])
+
+
+def add_local_daylight(df: DataFrame, filled: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add local daylight features to hourly (area, timestamp) rows from the filled daily table.
+
+    Rows of areas without sun data, or on dates it does not cover, get nulls.
+    """
+    zones = areas.select("area", F.col("time_zone").alias("_tz"))
+    wall = local_wall_clock("timestamp", F.col("_tz"))
+    local = (df.join(zones, "area", "left")
+             .withColumn("_local_date", F.to_date(wall)).withColumn("_now_s", seconds_of_day(wall)))
+    joined = local.join(filled, ["area", "_local_date"], "left")
     rise, set_, now = F.col("sunrise_avg_seconds"), F.col("sunset_avg_seconds"), F.col("_now_s")
     secs = (set_ - rise).cast("int")
-    out = filled.select(
-        "area", "timestamp", rise.cast("int").alias("sunrise_avg_seconds"),
-        set_.cast("int").alias("sunset_avg_seconds"), (secs / 3600.0).alias("daylight_hours"),
-        secs.alias("daylight_seconds"), ((now - rise) / 3600.0).alias("hours_since_sunrise"),
-        ((set_ - now) / 3600.0).alias("hours_until_sunset"),
-        ((rise <= now) & (now < set_)).cast("int").alias("is_daylight"))
-    if check:
+    return (joined
+            .withColumn("sunrise_avg_seconds", rise.cast("int"))
+            .withColumn("sunset_avg_seconds", set_.cast("int"))
+            .withColumn("daylight_hours", secs / 3600.0)
+            .withColumn("daylight_seconds", secs)
+            .withColumn("hours_since_sunrise", (now - rise) / 3600.0)
+            .withColumn("hours_until_sunset", (set_ - now) / 3600.0)
+            .withColumn("is_daylight", F.when(rise.isNotNull() & set_.isNotNull(),
+                                              ((rise <= now) & (now < set_)).cast("int")))
+            .drop("_tz", "_local_date", "_now_s"))
+
+
+LOCAL_DAYLIGHT_COLUMNS = ["sunrise_avg_seconds", "sunset_avg_seconds", "daylight_hours", "daylight_seconds",
+                          "hours_since_sunrise", "hours_until_sunset", "is_daylight"]
+
+
+def build_daylight_local(sun: DataFrame, areas: DataFrame, start: str = DATE_START, end: str = DATE_END,
+                         check: bool = True) -> DataFrame:
+    """Hourly daylight features on the local date of each area, respecting summer time.
+
+    Fails with five sample rows if any area's values cannot be filled.
+    """
+    zones = areas.select("area", "time_zone")
+    filled = filled_local_sun(sun, areas, start, end)
+    hours = hours_of_day(date_spine(sun.select("area").distinct().join(zones, "area").select("area"), start, end))
+    out = add_local_daylight(hours.select("area", "timestamp"), filled, areas).select(
+        "area", "timestamp", *LOCAL_DAYLIGHT_COLUMNS)
+    if check and unfillable_areas(sun, zones, start, end).limit(1).count() > 0:
         assert_complete(out, ["sunrise_avg_seconds", "sunset_avg_seconds"], "local daylight table")
     return out
+
+
+def unfillable_areas(sun: DataFrame, zones: DataFrame, start: str = DATE_START, end: str = DATE_END) -> DataFrame:
+    """Areas whose sun table has no known sunrise or no known sunset on any local date the hours cover.
+
+    Forward and backward filling leaves a gap exactly in these areas, so
+    checking the small daily table decides whether the hourly table is
+    complete without computing it twice.
+    """
+    first = F.to_timestamp(F.lit(f"{start} 00:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
+    last = F.to_timestamp(F.lit(f"{end} 23:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
+    tz = F.col("time_zone")
+    in_range = F.col("date").between(F.to_date(local_wall_clock(first, tz)), F.to_date(local_wall_clock(last, tz)))
+    per_area = sun.join(zones, "area").groupBy("area").agg(
+        F.count_if(in_range & F.col("sunrise_avg_seconds").isNotNull()).alias("_rise"),
+        F.count_if(in_range & F.col("sunset_avg_seconds").isNotNull()).alias("_set"))
+    return per_area.filter((F.col("_rise") == 0) | (F.col("_set") == 0)).select("area")

@@ -40,11 +40,18 @@ def build_feature_table(energy: DataFrame, regional: DataFrame, sun: DataFrame,
     return df.select(*FEATURE_TABLE_COLUMNS)
 
 
-def build_station_feature_table(energy: DataFrame, station_temps: DataFrame, daylight_local: DataFrame,
+def build_station_feature_table(energy: DataFrame, station_temps: DataFrame, sun: DataFrame,
                                 areas: DataFrame, pages: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One row per clean energy hour with per-station temperatures, local daylight and calendar flags."""
-    day = daylight_local.drop("sunrise_avg_seconds", "sunset_avg_seconds")
-    df = energy.join(station_temps, ["area", "timestamp"], "left").join(day, ["area", "timestamp"], "left")
+    """One row per clean energy hour with per-station temperatures, local daylight and calendar flags.
+
+    The local daylight columns equal a left join with the hourly local
+    daylight table; they are computed for the energy hours only, from the
+    filled daily sun table, so the full hourly table is never built.
+    """
+    from gridcast.plans.daylight import add_local_daylight, filled_local_sun
+    df = energy.join(station_temps, ["area", "timestamp"], "left")
+    df = add_local_daylight(df, filled_local_sun(sun, areas), areas).drop("sunrise_avg_seconds",
+                                                                          "sunset_avg_seconds")
     df = calendar_flags(_with_country(df, areas), "_country", pages, holidays)
     return df.select(*STATION_TABLE_COLUMNS)
 

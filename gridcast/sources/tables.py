@@ -23,6 +23,8 @@ DAY_LENGTHS_SCHEMA = "country string, month_index int, month string, day_length
 ENERGY_MEASURES = ["load_actual_entsoe_transparency", "load_forecast_entsoe_transparency",
                    "price_day_ahead", "solar_generation_actual", "wind_onshore_generation_actual"]
 
+# The fact tables, whose rows grow with the data; dimension tables stay small.
+FACT_TABLES = {"energy_raw", "weather_raw", "weather_payloads"}
 TABLE_NAMES = ["market_areas", "energy_raw", "weather_raw", "weather_payloads", "place_docs",
                "holiday_pages", "day_lengths"]
 
@@ -64,5 +66,5 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
-            return read_table(self.spark, self.root, name)
+            return read_table(self.spark, self.root, name, spread=name in FACT_TABLES)
         raise AttributeError(name)

@@ -85,3 +85,31 @@ def test_utc_daylight_keeps_missing_dates_null(spark):
     assert hourly.count() == 48
     assert hourly.filter("daylight_seconds = 28800 and daylight_hours = 8.0").count() == 24
     assert hourly.filter("daylight_seconds is null").count() == 24
+
+
+def test_daily_fill_equals_hourly_fill(spark, odd):
+    from gridcast import jobs
+    from gridcast.plans import features
+    sun = jobs.build_sun_table(spark, odd)
+    areas = jobs._t(spark, odd).market_areas
+    got = daylight.build_daylight_local(sun, areas).toPandas()
+    # Brute force: local date of every hour, join, fill each area's hours in time order.
+    hours = got[["area", "timestamp"]].copy()
+    zones = dict((r.area, r.time_zone) for r in areas.collect())
+    hours["d"] = [ts.tz_localize("UTC").tz_convert(zones[a]).date() for a, ts in zip(hours.area, hours.timestamp)]
+    s = sun.toPandas()[["area", "date", "sunrise_avg_seconds", "sunset_avg_seconds"]].rename(columns={"date": "d"})
+    m = hours.merge(s, on=["area", "d"], how="left").sort_values(["area", "timestamp"])
+    for c in ["sunrise_avg_seconds", "sunset_avg_seconds"]:
+        m[c] = m.groupby("area")[c].transform(lambda x: x.ffill().bfill())
+    merged = got.merge(m, on=["area", "timestamp"], suffixes=("", "_bf"))
+    assert len(merged) == len(got)
+    for c in ["sunrise_avg_seconds", "sunset_avg_seconds"]:
+        assert (merged[c] == merged[c + "_bf"]).all()
+    station = jobs.build_station_feature_table(spark, odd)
+    cols = ["daylight_hours", "daylight_seconds", "hours_since_sunrise", "hours_until_sunset", "is_daylight"]
+    hourly = daylight.build_daylight_local(sun, areas).select(
+        "area", "timestamp", *[F.col(c).alias("e_" + c) for c in cols])
+    joined = station.join(hourly, ["area", "timestamp"], "left")
+    for c in cols:
+        assert joined.filter(~F.col(c).eqNullSafe(F.col("e_" + c))).count() == 0
+    assert features.STATION_TABLE_COLUMNS == station.columns
