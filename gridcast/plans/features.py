@@ -124,9 +124,15 @@ def publish_points(table: DataFrame, measurement: str = POINTS_MEASUREMENT) -> D
 
 
 def write_points(points: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store points partitioned by measurement and month, so a time range and measurement prune files."""
+    """Store points partitioned by measurement and month, so a time range and measurement prune files.
+
+    Rows are not shuffled by month first (a month holds a large share of all
+    points); each task writes its rows, sorted by time within each folder so
+    row-group statistics also prune within a month.
+    """
     (points.withColumn("_month", F.date_format("_time", "yyyy-MM"))
-     .repartition("_measurement", "_month").write.mode(mode)
+     .sortWithinPartitions("_measurement", "_month", "_time").write.mode(mode)
+     .option("maxRecordsPerFile", 5_000_000)
      .partitionBy("_measurement", "_month").parquet(path))
 
 

@@ -24,20 +24,29 @@ def _flat_for_text(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+# Upper bound of rows per output file, so no file grows with one hot partition value.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    """Parquet, optionally in one folder per value of ``partition_by``.
+
+    The data is not shuffled by the partition columns first: a value holding
+    a large share of the rows would then be written by a single task. Each
+    task writes its own rows, and files are capped in size.
+    """
+    writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
-        df = df.repartition(*partition_by)
-        writer = df.write.mode(mode).partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """CSV with a header row and ISO UTC times ending in Z."""
     out = _flat_for_text(with_iso_times(df))
-    writer = out.write.mode(mode).option("header", True)
+    writer = out.write.mode(mode).option("header", True).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
-        writer = out.repartition(*partition_by).write.mode(mode).option("header", True).partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 

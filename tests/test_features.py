@@ -126,3 +126,44 @@ def test_payload_flattening_and_monthly_files(spark, tmp_path):
     written = rows_of(payloads.write_monthly_station_csv(flat, str(tmp_path)))
     assert sorted(r["path"].rsplit("/", 2)[-2] + "/" + r["path"].rsplit("/", 1)[-1] for r in written) == [
         "st_x/st_x_2019_01.csv", "st_x/st_x_2019_02.csv"]
+
+
+def test_approximate_quantiles_are_close_in_rank(spark, sf):
+    import math
+    energy = jobs.prepare_energy(spark, sf)
+    got = rows_of(jobs.approx_load_quantiles(spark, sf))
+    pdf = energy.toPandas()
+    pdf = pdf[pdf.load_mw.notna() & pdf.load_mw.abs().lt(float("inf"))]
+    pdf["hour"] = pdf.timestamp.dt.hour
+    groups = {k: sorted(g.load_mw) for k, g in pdf.groupby(["area", "hour"])}
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r["area"], r["hour"])]
+        n = len(values)
+        assert r["n"] == n
+        for p, name in [(0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
+            exact_rank = max(1, math.ceil(p * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
+            assert ranks, (r, name)
+            assert min(abs(k - exact_rank) for k in ranks) <= 0.01 * n, (r, name)
+
+
+def test_approximate_weather_quantiles_are_close_in_rank(spark, odd):
+    import math
+    panel = jobs.prepare_station_weather(spark, odd).toPandas()
+    got = rows_of(jobs.approx_weather_quantiles(spark, odd))
+    expected_groups = 0
+    for measure in ("temp_c", "wind_speed_kmh"):
+        for city, g in panel.groupby("city"):
+            values = sorted(v for v in g[measure] if v == v and abs(v) != float("inf"))
+            if not values:
+                continue
+            expected_groups += 1
+            r = next(x for x in got if x["city"] == city and x["measure"] == measure)
+            n = len(values)
+            assert r["n"] == n
+            for p, name in [(0.01, "p01"), (0.5, "p50"), (0.99, "p99")]:
+                exact_rank = max(1, math.ceil(p * n))
+                ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
+                assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n, (r, name)
+    assert expected_groups == len(got)
