@@ -147,3 +147,31 @@ SELECT area, lag_hours, is_weekend, count(*) AS n, avg(abs(f - load_mw)) AS mae,
        sqrt(avg((f - load_mw) * (f - load_mw))) AS rmse
 FROM t WHERE isfinite(load_mw) AND isfinite(f) GROUP BY area, lag_hours, is_weekend
 """
+
+
+def _long(source: str, section: str, column_a: str, column_b: str, statistic: str, value: str) -> str:
+    return (f"SELECT area AS scope, '{section}' AS section, CAST({column_a} AS VARCHAR) AS column_a, "
+            f"CAST({column_b} AS VARCHAR) AS column_b, {statistic} AS statistic, CAST({value} AS DOUBLE) AS value "
+            f"FROM ({source})")
+
+
+_STATS = "(n, mean, std, min, q25, q50, q75, max)"
+_AREAS = "SELECT DISTINCT area FROM energy_raw"
+_RULES = ("SELECT area, rule FROM (" + _AREAS + ") CROSS JOIN (VALUES ('load_actual_entsoe_transparency'), "
+          "('solar_generation_actual'), ('wind_onshore_generation_actual')) v(rule)")
+
+PROFILE_ENERGY_SQL = " UNION ALL ".join([
+    _long(ENERGY_MISSING_COUNTS_SQL, "missing", "column_name", "NULL", "'n_missing'", "n_missing"),
+    _long(f"SELECT a.area, count(i.area) AS n FROM ({_AREAS}) a LEFT JOIN ({ENERGY_INVALID_TIMESTAMPS_SQL}) i "
+          "USING (area) GROUP BY a.area", "invalid_time", "NULL", "NULL", "'n_rows'", "n"),
+    _long(f"SELECT r.area, r.rule, count(o.area) AS n FROM ({_RULES}) r LEFT JOIN ({ENERGY_OUT_OF_RANGE_SQL}) o "
+          "ON o.area = r.area AND o.rule = r.rule GROUP BY r.area, r.rule", "out_of_range", "rule", "NULL",
+          "'n_rows'", "n"),
+    _long(f"SELECT area, column_name, k, v FROM (SELECT area, column_name, CAST(n AS DOUBLE) AS n, mean, std, "
+          f"CAST(min AS DOUBLE) AS min, q25, q50, q75, CAST(max AS DOUBLE) AS max FROM ({ENERGY_DESCRIBE_SQL})) "
+          f"UNPIVOT INCLUDE NULLS (v FOR k IN {_STATS})", "describe", "column_name", "NULL", "k", "v"),
+    _long(f"SELECT area, k, v FROM (SELECT area, CAST(n AS DOUBLE) AS n, mean, std, CAST(min AS DOUBLE) AS min, "
+          f"q25, q50, q75, CAST(max AS DOUBLE) AS max FROM ({LOAD_FORECAST_DEVIATION_STATS_SQL})) "
+          f"UNPIVOT INCLUDE NULLS (v FOR k IN {_STATS})", "deviation", "'load_difference'", "NULL", "k", "v"),
+    _long(ENERGY_CORRELATION_MATRIX_SQL, "correlation", "column_a", "column_b", "'corr'", "corr"),
+])

@@ -54,3 +54,11 @@ SELECT station, (m + INTERVAL (30 * i) DAY)::DATE AS chunk_start,
        least((m + INTERVAL (30 * i + 29) DAY)::DATE, last_day(m), DATE '2019-12-31') AS chunk_end
 FROM p
 """
+
+FEATURE_TABLE_COVERAGE_SQL = f"""
+SELECT area, count(*) AS n_rows, min(timestamp) AS first_time, max(timestamp) AS last_time,
+       CAST((epoch(max(timestamp)) - epoch(min(timestamp))) / 3600 AS BIGINT) + 1 AS n_expected,
+       CAST((epoch(max(timestamp)) - epoch(min(timestamp))) / 3600 AS BIGINT) + 1 - count(*) AS n_missing_hours,
+       16 AS n_columns
+FROM ({PREPARE_ENERGY_SQL}) GROUP BY area
+"""

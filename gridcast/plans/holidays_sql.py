@@ -62,3 +62,25 @@ SELECT c.country, hrs.ts AS timestamp, CAST(isodow(hrs.ts) - 1 AS INTEGER) AS we
        CAST(isodow(hrs.ts) >= 6 AS INTEGER) AS is_weekend, CAST(h.date IS NOT NULL AS INTEGER) AS is_holiday
 FROM c CROSS JOIN hrs LEFT JOIN h ON h.country = c.country AND h.date = CAST(hrs.ts AS DATE)
 """
+
+
+def _long(source: str, section: str, column_a: str, statistic: str, value: str) -> str:
+    return (f"SELECT country AS scope, '{section}' AS section, CAST({column_a} AS VARCHAR) AS column_a, "
+            f"CAST(NULL AS VARCHAR) AS column_b, {statistic} AS statistic, CAST({value} AS DOUBLE) AS value "
+            f"FROM ({source})")
+
+
+PROFILE_HOLIDAYS_SQL = " UNION ALL ".join([
+    _long(f"SELECT country, k, v FROM (SELECT country, count_if(holiday_name IS NULL) AS holiday_name, "
+          f"count_if(date_raw IS NULL) AS date_raw, count_if(date IS NULL) AS date, "
+          f"count_if(weekday IS NULL) AS weekday FROM ({PREPARE_HOLIDAYS_SQL}) GROUP BY 1) "
+          "UNPIVOT (v FOR k IN (holiday_name, date_raw, date, weekday))",
+          "missing", "k", "'n_missing'", "v"),
+    _long(f"SELECT country, k, v FROM ({HOLIDAY_WEEKDAY_MISMATCHES_SQL}) "
+          "UNPIVOT (v FOR k IN (n_rows, n_mismatches, n_null_dates))", "weekday", "NULL", "k", "v"),
+    _long(HOLIDAYS_PER_YEAR_SQL, "per_year", "page_year", "'n_holidays'", "n_holidays"),
+    _long(f"SELECT country, k, v FROM (SELECT country, CAST(n_years AS DOUBLE) AS n_years, mean, std, min, q25, q50, "
+          f"q75, max FROM ({HOLIDAYS_PER_YEAR_STATS_SQL})) UNPIVOT INCLUDE NULLS "
+          "(v FOR k IN (n_years, mean, std, min, q25, q50, q75, max))", "per_year_stats", "NULL", "k", "v"),
+    _long(HOLIDAY_NAME_COUNTS_SQL, "top_names", "holiday_name", "'n'", "n"),
+])

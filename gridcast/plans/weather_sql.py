@@ -125,3 +125,31 @@ STATION_MEAN_TEMPERATURE_SQL = f"""
 SELECT city, n, mean_temp_c, CAST(row_number() OVER (ORDER BY mean_temp_c, city COLLATE "C") AS INTEGER) AS rank_asc
 FROM (SELECT {CITY} AS city, count(*) AS n, avg(temp) AS mean_temp_c FROM weather_raw WHERE isfinite(temp) GROUP BY 1)
 """
+
+
+def _long(source: str, scope: str, section: str, column_a: str, column_b: str, statistic: str, value: str) -> str:
+    return (f"SELECT {scope} AS scope, '{section}' AS section, CAST({column_a} AS VARCHAR) AS column_a, "
+            f"CAST({column_b} AS VARCHAR) AS column_b, {statistic} AS statistic, CAST({value} AS DOUBLE) AS value "
+            f"FROM ({source})")
+
+
+_STATS = "(n, mean, std, min, q25, q50, q75, max)"
+_CITIES = f"SELECT DISTINCT {CITY} AS city FROM weather_raw"
+
+PROFILE_WEATHER_SQL = " UNION ALL ".join([
+    _long(WEATHER_MISSING_COUNTS_SQL, "city", "missing", "column_name", "NULL", "'n_missing'", "n_missing"),
+    _long(f"SELECT c.city, count(i.source_file) AS n FROM ({_CITIES}) c LEFT JOIN "
+          f"(SELECT {CITY} AS city, source_file FROM ({WEATHER_INVALID_TIMES_SQL})) i USING (city) GROUP BY c.city",
+          "city", "invalid_time", "NULL", "NULL", "'n_rows'", "n"),
+    _long(f"SELECT city, k, v FROM ({WEATHER_DUPLICATE_COUNT_SQL}) UNPIVOT (v FOR k IN (n_rows, n_keys, n_duplicates))",
+          "city", "duplicates", "NULL", "NULL", "k", "v"),
+    _long(WEATHER_VIOLATION_COUNTS_SQL, "city", "out_of_range", "rule", "NULL", "'n_violations'", "n_violations"),
+    _long(f"SELECT city, column_name, k, v FROM (SELECT city, column_name, CAST(n AS DOUBLE) AS n, mean, std, "
+          f"CAST(min AS DOUBLE) AS min, q25, q50, q75, CAST(max AS DOUBLE) AS max FROM ({WEATHER_DESCRIBE_SQL})) "
+          f"UNPIVOT INCLUDE NULLS (v FOR k IN {_STATS})", "city", "describe", "column_name", "NULL", "k", "v"),
+    _long(f"SELECT city, k, v FROM (SELECT city, mean_temp_c, CAST(rank_asc AS DOUBLE) AS rank_asc "
+          f"FROM ({STATION_MEAN_TEMPERATURE_SQL})) UNPIVOT (v FOR k IN (mean_temp_c, rank_asc))",
+          "city", "mean_temp", "NULL", "NULL", "k", "v"),
+    _long(WEATHER_CORRELATION_MATRIX_SQL, "'*'", "correlation", "column_a", "column_b", "'corr'", "corr"),
+    _long(f"SELECT count(*) AS n FROM ({_CITIES})", "'*'", "coverage", "NULL", "NULL", "'n_cities'", "n"),
+])

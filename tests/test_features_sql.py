@@ -9,6 +9,7 @@ CASES = [
     ("load_by_day_type", features_sql.LOAD_BY_DAY_TYPE_SQL, ["area", "day_type"]),
     ("load_weather_correlation_by_area", features_sql.LOAD_WEATHER_CORRELATION_BY_AREA_SQL, ["area", "measure"]),
     ("weather_chunk_plan", features_sql.WEATHER_CHUNK_PLAN_SQL, ["station", "chunk_start"]),
+    ("feature_table_coverage", features_sql.FEATURE_TABLE_COVERAGE_SQL, ["area"]),
 ]
 
 

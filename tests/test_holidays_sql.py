@@ -30,3 +30,14 @@ def test_job_matches_sql(spark, request, folder, name, sql, keys):
     root = request.getfixturevalue(folder)
     got = getattr(jobs, name)(spark, root)
     assert_same_rows(rows_of(got), duckdb_result(sql, root), keys, rel=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_profiles_match_sql(spark, request, folder):
+    from gridcast.plans import day_lengths_sql
+    root = request.getfixturevalue(folder)
+    keys = ["scope", "section", "column_a", "statistic"]
+    for name, sql in [("profile_holidays", holidays_sql.PROFILE_HOLIDAYS_SQL),
+                      ("profile_day_lengths", day_lengths_sql.PROFILE_DAY_LENGTHS_SQL)]:
+        got = getattr(jobs, name)(spark, root)
+        assert_same_rows(rows_of(got), duckdb_result(sql, root), keys, rel=1e-9, abs_tol=1e-9)

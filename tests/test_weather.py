@@ -46,3 +46,15 @@ def test_weather_jobs_match_sql(spark, request, folder, name, job, sql, keys):
     root = request.getfixturevalue(folder)
     got = job(Tables(spark, root))
     assert_same_rows(rows_of(got), duckdb_result(sql, root), keys, rel=1e-7, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_profiles_match_sql(spark, request, folder):
+    from gridcast import jobs
+    from gridcast.plans import energy_sql
+    root = request.getfixturevalue(folder)
+    keys = ["scope", "section", "column_a", "column_b", "statistic"]
+    for name, sql in [("profile_energy", energy_sql.PROFILE_ENERGY_SQL),
+                      ("profile_weather", weather_sql.PROFILE_WEATHER_SQL)]:
+        got = getattr(jobs, name)(spark, root)
+        assert_same_rows(rows_of(got), duckdb_result(sql, root), keys, rel=1e-7, abs_tol=1e-7)
