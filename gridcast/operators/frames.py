@@ -1,0 +1,45 @@
+"""Small column and row operators used around the jobs: conform, prefix selection, tags, splits."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridcast.functions.times import utc_instant
+
+
+def conform(df: DataFrame, mapping: dict[str, str], optional: tuple[str, ...] = ()) -> DataFrame:
+    """Keep, rename and order columns by ``mapping`` (source to target); ``optional`` sources only if present."""
+    missing = [src for src in mapping if src not in df.columns and src not in optional]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items() if src in df.columns])
+
+
+def select_by_prefix(df: DataFrame, prefix: str, exclude: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns whose names start with ``prefix`` (or all others with ``exclude``), plus ``keep``."""
+    chosen = [c for c in df.columns if c.startswith(prefix) != exclude and c not in keep]
+    return df.select(*keep, *chosen)
+
+
+def tag(df: DataFrame, **constants) -> DataFrame:
+    """Add constant columns, such as the station or month a file holds."""
+    return df.withColumns({k: F.lit(v) for k, v in constants.items()})
+
+
+def time_split(df: DataFrame, cutoff: str, col: str = "timestamp") -> tuple[DataFrame, DataFrame]:
+    """Rows before ``cutoff`` and rows from it on; never a random split for time series."""
+    t = utc_instant(cutoff)
+    return df.filter(F.col(col) < t), df.filter(F.col(col) >= t)
+
+
+def add_ordinal(df: DataFrame, order: list[str], keys: tuple[str, ...] = (), name: str = "ordinal") -> DataFrame:
+    """Position 1..n per key in an explicit order (partition by keys, as a global order is one task)."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates; absent columns become null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
