@@ -181,35 +181,57 @@ def energy_hour_gaps(energy: DataFrame, start: str = PERIOD_START, end: str = PE
                        ((F.col("gap_to") - F.col("gap_from")) / 3600 + 1).cast("long").alias("gap_hours"))
 
 
+def report_row(section: str, column_a, column_b, statistic: str, value) -> F.Column:
+    """One (section, column_a, column_b, statistic, value) entry of a long quality report."""
+    def text(v):
+        return F.lit(v).cast("string") if v is None or isinstance(v, str) else v.cast("string")
+    return F.struct(F.lit(section).alias("section"), text(column_a).alias("column_a"),
+                    text(column_b).alias("column_b"), F.lit(statistic).alias("statistic"),
+                    value.cast("double").alias("value"))
+
+
+def describe_entries(section: str, column_a, prefix: str) -> list:
+    """Report entries for the statistics produced by ``describe_aggs`` with ``prefix``."""
+    cols = describe_columns(prefix)
+    return [report_row(section, column_a, None, name, col) for name, col in zip(DESCRIBE_STATS, cols)]
+
+
 def profile_energy(raw: DataFrame) -> DataFrame:
     """One long quality report per area: missing values, bad timestamps, rule breaks,
-    statistics, forecast deviation and correlations."""
-    def long(df, section, column_a, column_b, statistic, value):
-        return df.select(F.col("area").alias("scope"), F.lit(section).alias("section"),
-                         column_a.cast("string").alias("column_a"), column_b.cast("string").alias("column_b"),
-                         F.lit(statistic).alias("statistic") if isinstance(statistic, str) else statistic.alias("statistic"),
-                         value.cast("double").alias("value"))
-
-    null = F.lit(None).cast("string")
-    areas = raw.select("area").distinct()
-    missing = long(energy_missing_counts(raw), "missing", F.col("column_name"), null, "n_missing",
-                   F.col("n_missing"))
-    invalid_counts = energy_invalid_timestamps(raw).groupBy("area").agg(F.count(F.lit(1)).alias("n"))
-    invalid = long(areas.join(invalid_counts, "area", "left"), "invalid_time", null, null, "n_rows",
-                   F.coalesce(F.col("n"), F.lit(0)))
-    rule_counts = energy_out_of_range(raw).groupBy("area", "rule").agg(F.count(F.lit(1)).alias("n"))
-    rules = areas.select("area", F.explode(F.array(*[F.lit(r) for r in ENERGY_NON_NEGATIVE])).alias("rule"))
-    out = long(rules.join(rule_counts, ["area", "rule"], "left"), "out_of_range", F.col("rule"), null,
-               "n_rows", F.coalesce(F.col("n"), F.lit(0)))
-    stats = F.explode(F.array(*[F.struct(F.lit(s).alias("k"), F.col(s).cast("double").alias("v"))
-                                for s in DESCRIBE_STATS])).alias("kv")
-    desc = energy_describe(raw).select("area", "column_name", stats)
-    describe = long(desc, "describe", F.col("column_name"), null, F.col("kv.k"), F.col("kv.v"))
-    dev = load_forecast_deviation_stats(raw).select("area", stats)
-    deviation = long(dev, "deviation", F.lit("load_difference"), null, F.col("kv.k"), F.col("kv.v"))
-    corr = long(energy_correlation_matrix(raw), "correlation", F.col("column_a"), F.col("column_b"),
-                "corr", F.col("corr"))
-    out_df = missing
-    for part in (invalid, out, describe, deviation, corr):
-        out_df = out_df.unionByName(part)
-    return out_df
+    statistics, forecast deviation and correlations.
+
+    Every section is an aggregate per area, so the whole report is one
+    aggregation pass over the raw file (one scan, one shuffle of partial
+    aggregates) whose single wide row per area is then unfolded into entries.
+    """
+    actual, forecast = "load_actual_entsoe_transparency", "load_forecast_entsoe_transparency"
+    text_cols = ENERGY_RAW_TEXT + ENERGY_MEASURES
+    diff = F.when(is_finite(actual) & is_finite(forecast), F.col(actual) - F.col(forecast))
+    aggs = ([F.count_if(is_missing(c, c in ENERGY_MEASURES)).alias(f"miss_{c}") for c in text_cols]
+            + [F.count_if(parse_utc("utc_timestamp").isNull()).alias("invalid_time")]
+            + [F.count_if(F.coalesce(nan_to_null(c) < 0, F.lit(False))).alias(f"rule_{c}")
+               for c in ENERGY_NON_NEGATIVE]
+            + [a for i, c in enumerate(ENERGY_MEASURES) for a in describe_aggs(finite_or_null(c), f"c{i}_")]
+            + describe_aggs(diff, "d_")
+            + correlation_matrix_aggs(ENERGY_MEASURES))
+    wide = raw.groupBy("area").agg(*aggs)
+    entries = [report_row("missing", c, None, "n_missing", F.col(f"miss_{c}")) for c in text_cols]
+    entries.append(report_row("invalid_time", None, None, "n_rows", F.col("invalid_time")))
+    entries += [report_row("out_of_range", c, None, "n_rows", F.col(f"rule_{c}")) for c in ENERGY_NON_NEGATIVE]
+    for i, c in enumerate(ENERGY_MEASURES):
+        entries += describe_entries("describe", c, f"c{i}_")
+    entries += describe_entries("deviation", "load_difference", "d_")
+    entries += correlation_entries(ENERGY_MEASURES)
+    return (wide.select("area", F.explode(F.array(*entries)).alias("e"))
+            .select(F.col("area").alias("scope"), "e.section", "e.column_a", "e.column_b", "e.statistic", "e.value"))
+
+
+def correlation_entries(columns: list[str]) -> list:
+    """Report entries of the correlation matrix built by ``correlation_matrix_aggs``."""
+    out = []
+    for a in range(len(columns)):
+        for b in range(len(columns)):
+            i, j = min(a, b), max(a, b)
+            out.append(report_row("correlation", columns[a], columns[b], "corr",
+                                  pearson_from_parts(f"p{i}_{j}", diagonal=(i == j))))
+    return out

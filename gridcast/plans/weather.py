@@ -221,40 +221,47 @@ def approx_weather_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def profile_weather(raw: DataFrame) -> DataFrame:
-    """One long quality report per station (and an all-stations part with scope '*')."""
-    null = F.lit(None).cast("string")
-
-    def long(df, scope, section, column_a, column_b, statistic, value):
-        return df.select(scope.alias("scope"), F.lit(section).alias("section"),
-                         column_a.cast("string").alias("column_a"), column_b.cast("string").alias("column_b"),
-                         (F.lit(statistic) if isinstance(statistic, str) else statistic).alias("statistic"),
-                         value.cast("double").alias("value"))
-
-    def stats_of(df, names):
-        return F.explode(F.array(*[F.struct(F.lit(s).alias("k"), F.col(s).cast("double").alias("v"))
-                                   for s in names])).alias("kv")
-
-    city = F.col("city")
-    cities = with_city(raw).select("city").distinct()
-    parts = [long(weather_missing_counts(raw), city, "missing", F.col("column_name"), null, "n_missing",
-                  F.col("n_missing"))]
-    invalid = with_city(weather_invalid_times(raw)).groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    parts.append(long(cities.join(invalid, "city", "left"), city, "invalid_time", null, null, "n_rows",
-                      F.coalesce(F.col("n"), F.lit(0))))
-    dup = weather_duplicate_count(raw).select("city", stats_of(None, ["n_rows", "n_keys", "n_duplicates"]))
-    parts.append(long(dup, city, "duplicates", null, null, F.col("kv.k"), F.col("kv.v")))
-    parts.append(long(weather_violation_counts(raw), city, "out_of_range", F.col("rule"), null, "n_violations",
-                      F.col("n_violations")))
-    desc = weather_describe(raw).select("city", "column_name", stats_of(None, DESCRIBE_STATS))
-    parts.append(long(desc, city, "describe", F.col("column_name"), null, F.col("kv.k"), F.col("kv.v")))
-    mean = station_mean_temperature(raw).select("city", stats_of(None, ["mean_temp_c", "rank_asc"]))
-    parts.append(long(mean, city, "mean_temp", null, null, F.col("kv.k"), F.col("kv.v")))
-    star = F.lit("*")
-    parts.append(long(weather_correlation_matrix(raw), star, "correlation", F.col("column_a"), F.col("column_b"),
-                      "corr", F.col("corr")))
-    n_cities = cities.agg(F.count(F.lit(1)).alias("n_cities"))
-    parts.append(long(n_cities, star, "coverage", null, null, "n_cities", F.col("n_cities")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One long quality report per station (and an all-stations part with scope '*').
+
+    All per-station sections come from one aggregation pass per city (the
+    duplicate count uses a distinct count of parsed times, unparsable ones
+    counting as one value); the all-stations correlation and the station
+    count come from one global pass. The ranking of station means runs over
+    one row per station.
+    """
+    from pyspark.sql import Window
+    from gridcast.plans.energy import correlation_entries, describe_entries, report_row
+    t = parse_utc("time")
+    checks = _rule_checks()
+    temp = finite_or_null("temp")
+    aggs = ([F.count(F.lit(1)).alias("n_rows")]
+            + [F.count_if(is_missing(c, c != "time")).alias(f"miss_{c}") for c in ["time"] + WEATHER_MEASURES]
+            + [F.count_if(t.isNull()).alias("invalid_time"),
+               F.count_distinct(t).alias("_distinct_times"), F.max(t.isNull().cast("int")).alias("_has_null_time")]
+            + [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"rule_{r}") for r, (cond, _) in checks.items()]
+            + [a for i, c in enumerate(PROFILE_MEASURES) for a in describe_aggs(finite_or_null(c), f"c{i}_")]
+            + [F.count(temp).alias("_n_temp"), F.avg(temp).alias("mean_temp_c")])
+    wide = with_city(raw).groupBy("city").agg(*aggs)
+    n_keys = F.col("_distinct_times") + F.col("_has_null_time")
+    rank = F.when(F.col("_n_temp") > 0, F.row_number().over(
+        Window.orderBy(F.col("_n_temp") == 0, "mean_temp_c", "city")))
+    wide = wide.withColumn("_rank", rank)
+    entries = [report_row("missing", c, None, "n_missing", F.col(f"miss_{c}")) for c in ["time"] + WEATHER_MEASURES]
+    entries.append(report_row("invalid_time", None, None, "n_rows", F.col("invalid_time")))
+    entries += [report_row("duplicates", None, None, "n_rows", F.col("n_rows")),
+                report_row("duplicates", None, None, "n_keys", n_keys),
+                report_row("duplicates", None, None, "n_duplicates", F.col("n_rows") - n_keys)]
+    entries += [report_row("out_of_range", r, None, "n_violations", F.col(f"rule_{r}")) for r in checks]
+    for i, c in enumerate(PROFILE_MEASURES):
+        entries += describe_entries("describe", c, f"c{i}_")
+    entries += [F.when(F.col("_n_temp") > 0, report_row("mean_temp", None, None, "mean_temp_c", F.col("mean_temp_c"))),
+                F.when(F.col("_n_temp") > 0, report_row("mean_temp", None, None, "rank_asc", F.col("_rank")))]
+    per_city = wide.select(F.col("city").alias("scope"), F.explode(F.array(*entries)).alias("e")).filter(
+        F.col("e").isNotNull())
+    overall = with_city(raw).agg(*correlation_matrix_aggs(PROFILE_MEASURES),
+                                 F.count_distinct("city").alias("n_cities"))
+    star = overall.select(F.lit("*").alias("scope"), F.explode(F.array(
+        *correlation_entries(PROFILE_MEASURES),
+        report_row("coverage", None, None, "n_cities", F.col("n_cities")))).alias("e"))
+    return (per_city.unionByName(star)
+            .select("scope", "e.section", "e.column_a", "e.column_b", "e.statistic", "e.value"))
