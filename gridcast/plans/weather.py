@@ -223,10 +223,10 @@ def approx_weather_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFra
 def profile_weather(raw: DataFrame) -> DataFrame:
     """One long quality report per station (and an all-stations part with scope '*').
 
-    All per-station sections come from one aggregation pass per city (the
-    duplicate count uses a distinct count of parsed times, unparsable ones
-    counting as one value); the all-stations correlation and the station
-    count come from one global pass. The ranking of station means runs over
+    The per-station sections come from one aggregation pass per city, the
+    duplicate keys from one pass per (city, parsed time) (a distinct count
+    inside the first pass would build statistics per key), and the
+    all-stations correlation and station count from one global pass. The ranking of station means runs over
     one row per station.
     """
     from pyspark.sql import Window
@@ -236,13 +236,13 @@ def profile_weather(raw: DataFrame) -> DataFrame:
     temp = finite_or_null("temp")
     aggs = ([F.count(F.lit(1)).alias("n_rows")]
             + [F.count_if(is_missing(c, c != "time")).alias(f"miss_{c}") for c in ["time"] + WEATHER_MEASURES]
-            + [F.count_if(t.isNull()).alias("invalid_time"),
-               F.count_distinct(t).alias("_distinct_times"), F.max(t.isNull().cast("int")).alias("_has_null_time")]
+            + [F.count_if(t.isNull()).alias("invalid_time")]
             + [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"rule_{r}") for r, (cond, _) in checks.items()]
             + [a for i, c in enumerate(PROFILE_MEASURES) for a in describe_aggs(finite_or_null(c), f"c{i}_")]
             + [F.count(temp).alias("_n_temp"), F.avg(temp).alias("mean_temp_c")])
-    wide = with_city(raw).groupBy("city").agg(*aggs)
-    n_keys = F.col("_distinct_times") + F.col("_has_null_time")
+    keys = weather_duplicate_count(raw).select("city", F.col("n_keys"))
+    wide = with_city(raw).groupBy("city").agg(*aggs).join(keys, "city")
+    n_keys = F.col("n_keys")
     rank = F.when(F.col("_n_temp") > 0, F.row_number().over(
         Window.orderBy(F.col("_n_temp") == 0, "mean_temp_c", "city")))
     wide = wide.withColumn("_rank", rank)
