@@ -391,3 +391,7 @@ def forecast_refresh_incremental(spark, root) -> DataFrame:
                                    output=f"{base}/out")
     refresh.start_refresh(spark, inputs, f"{base}/refresh-checkpoint").awaitTermination()
     return refresh.current_forecasts(spark, f"{base}/out")
+
+
+def daily_load_profile(spark, root) -> DataFrame:
+    return features.daily_load_profile(build_feature_table(spark, root))

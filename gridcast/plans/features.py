@@ -216,3 +216,14 @@ def load_weather_correlation_by_area(energy: DataFrame, regional: DataFrame) ->
 
 def hour_and_month(df: DataFrame) -> DataFrame:
     return df.withColumn("hour", utc_hour("timestamp")).withColumn("month", utc_month("timestamp"))
+
+
+def daily_load_profile(table: DataFrame) -> DataFrame:
+    """Typical daily load curve per area and day type: statistics of load by UTC hour of day."""
+    rows = (table.filter(is_finite("load_mw")).withColumn("day_type", day_type())
+            .filter(F.col("day_type").isNotNull()))
+    return (rows.groupBy("area", "day_type", utc_hour("timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_hours"), F.avg("load_mw").alias("mean_load_mw"),
+                 F.min("load_mw").alias("min_load_mw"), F.max("load_mw").alias("max_load_mw"))
+            .select("area", "day_type", F.col("hour").cast("int"), F.col("n_hours").cast("long"),
+                    "mean_load_mw", "min_load_mw", "max_load_mw"))

@@ -62,3 +62,10 @@ SELECT area, count(*) AS n_rows, min(timestamp) AS first_time, max(timestamp) AS
        16 AS n_columns
 FROM ({PREPARE_ENERGY_SQL}) GROUP BY area
 """
+
+DAILY_LOAD_PROFILE_SQL = f"""
+SELECT area, day_type, CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS n_hours, avg(load_mw) AS mean_load_mw,
+       min(load_mw) AS min_load_mw, max(load_mw) AS max_load_mw
+FROM (SELECT *, {_DAY_TYPE} AS day_type FROM ({LOAD_WEATHER_CALENDAR_SQL}))
+WHERE isfinite(load_mw) AND day_type IS NOT NULL GROUP BY area, day_type, hour(timestamp)
+"""

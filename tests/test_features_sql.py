@@ -10,6 +10,7 @@ CASES = [
     ("load_weather_correlation_by_area", features_sql.LOAD_WEATHER_CORRELATION_BY_AREA_SQL, ["area", "measure"]),
     ("weather_chunk_plan", features_sql.WEATHER_CHUNK_PLAN_SQL, ["station", "chunk_start"]),
     ("feature_table_coverage", features_sql.FEATURE_TABLE_COVERAGE_SQL, ["area"]),
+    ("daily_load_profile", features_sql.DAILY_LOAD_PROFILE_SQL, ["area", "day_type", "hour"]),
 ]
 
 
