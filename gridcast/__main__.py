@@ -46,6 +46,9 @@ def run(name: str, root: str, output: str) -> None:
         bad = payloads.unusable_payloads(jobs._t(spark, root).weather_payloads).first()
         print(f"unusable payload bodies: {bad.n_unusable}")
         return
+    if name == "compare_feature_sets":
+        sinks.write_parquet(jobs.compare_with_provider(spark, root), output)
+        return
     if name in ("forecast_load", "forecast_load_per_station"):
         result = getattr(jobs, name)(spark, root)
         sinks.write_parquet(result, f"{output}/metrics")

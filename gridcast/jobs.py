@@ -284,34 +284,53 @@ def _model_rows(spark, root) -> DataFrame:
     return forecast.forecast_rows(build_feature_table(spark, root))
 
 
-def _staged_model_rows(spark, root) -> str:
-    key = (spark.sparkContext.applicationId, root, "staged")
-    if key not in _RUNS:
-        cols = forecast.FEATURE_SETS["all_lags"] + [forecast.LABEL]
-        rows = forecast.clean_model_rows(_model_rows(spark, root), cols)
-        _RUNS[key] = forecast.stage_training_rows(spark, rows, forecast.FEATURE_SETS["all_lags"], forecast.LABEL,
-                                                  forecast.TEST_START, "forecast-rows")
-    return _RUNS[key]
+def _stage_model_rows(spark, root) -> str:
+    """Stage the cleaned model rows (complete in every feature of every set and the label) once."""
+    cols = forecast.FEATURE_SETS["all_lags"] + [forecast.LABEL]
+    rows = forecast.clean_model_rows(_model_rows(spark, root), cols)
+    return forecast.stage_training_rows(spark, rows, forecast.FEATURE_SETS["all_lags"], forecast.LABEL,
+                                        forecast.TEST_START, "forecast-rows")
+
+
+def forecast_runs(spark, root, params: forecast.GbtParams = forecast.GbtParams(),
+                  sets: tuple[str, ...] = tuple(forecast.FEATURE_SETS)) -> dict:
+    """Fit the given feature sets per area, once per session and data folder.
+
+    All sets train on the same cleaned rows, staged once in the checkpoint
+    folder and removed after the last fit; ``all_lags`` is the forecaster of
+    ``forecast_load``. Fitted models, predictions and importances are kept.
+    """
+    from gridcast.session import remove_scratch
+    keys = {name: (spark.sparkContext.applicationId, root, params, name) for name in sets}
+    todo = [name for name in sets if keys[name] not in _RUNS]
+    if todo:
+        path = _stage_model_rows(spark, root)
+        try:
+            for name in todo:
+                _RUNS[keys[name]] = forecast.train_per_area(
+                    spark, spark.read.parquet(path), forecast.FEATURE_SETS[name], params=params,
+                    name=f"forecast-{name}", staged_path=path)
+        finally:
+            remove_scratch(path)
+    return {name: _RUNS[keys[name]] for name in sets}
 
 
 def forecast_run(spark, root, feature_set: str = "all_lags",
                  params: forecast.GbtParams = forecast.GbtParams()) -> forecast.ForecastRun:
-    """Fit one feature set per area, once per session and data folder.
+    return forecast_runs(spark, root, params, (feature_set,))[feature_set]
 
-    Every set trains on the same cleaned rows (complete in all features and
-    the label), staged once; ``all_lags`` is the forecaster of ``forecast_load``.
-    """
-    key = (spark.sparkContext.applicationId, root, params, feature_set)
-    if key not in _RUNS:
-        path = _staged_model_rows(spark, root)
-        rows = spark.read.parquet(path)
-        _RUNS[key] = forecast.train_per_area(spark, rows, forecast.FEATURE_SETS[feature_set], params=params,
-                                             name=f"forecast-{feature_set}", staged_path=path)
-    return _RUNS[key]
 
+def compare_with_provider(spark, root) -> DataFrame:
+    """The three compared models per area with the grid operator's forecast score listed next to them.
 
-def forecast_runs(spark, root, params: forecast.GbtParams = forecast.GbtParams()) -> dict:
-    return {name: forecast_run(spark, root, name, params) for name in forecast.FEATURE_SETS}
+    The models see the target hour's measured weather and generation, which
+    a real day-ahead forecast does not; the provider row is the fair yardstick.
+    """
+    from pyspark.sql import functions as F
+    provider = score_provider_forecast(spark, root).select(
+        "area", F.lit("provider_forecast").alias("feature_set"), F.lit(None).cast("int").alias("n_features"),
+        F.lit(None).cast("long").alias("n_train"), F.col("n").alias("n_test"), "rmse", "mae")
+    return compare_feature_sets(spark, root).unionByName(provider)
 
 
 def forecast_load(spark, root) -> DataFrame:

@@ -82,3 +82,16 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def remove_scratch(path: str) -> None:
+    """Delete a folder made by ``scratch_dir`` in this run (any file system pyarrow supports)."""
+    import pyarrow.fs as pafs
+    if "://" in path and not path.startswith("file:"):
+        fs, base = pafs.FileSystem.from_uri(path)
+    else:
+        fs, base = pafs.LocalFileSystem(), local_path(path)
+    try:
+        fs.delete_dir(base)
+    except FileNotFoundError:
+        pass
