@@ -37,9 +37,16 @@ def job_names() -> list[str]:
                   if not n.startswith("_") and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
 
 
-def run(name: str, root: str, output: str) -> None:
-    from gridcast.plans import features, forecast, payloads
+def run(name: str, root: str, output: str, strict: bool = False, station_files: str | None = None) -> None:
+    from gridcast.plans import features, forecast, payloads, weather
     spark = get_session(f"gridcast-{name}")
+    if name == "prepare_station_weather" and station_files:
+        from gridcast.sources.station_files import read_station_files
+        panel = weather.prepare_station_weather(read_station_files(spark, station_files))
+        sinks.write_parquet(panel, output, ["city"])
+        return
+    if name == "weather_file_inventory" and strict:
+        weather.check_station_files(jobs.weather_file_inventory(spark, root))
     if name == "ingest_weather_payloads":
         rows = jobs.ingest_weather_payloads(spark, root)
         payloads.write_monthly_station_csv(rows, output).write.format("noop").mode("overwrite").save()
@@ -86,11 +93,13 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("job")
     r.add_argument("--input", required=True)
     r.add_argument("--output", required=True)
+    r.add_argument("--strict", action="store_true", help="fail on expected stations without files")
+    r.add_argument("--station-files", help="glob of monthly station CSV files to read instead of weather_raw")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
-    run(args.job, args.input, args.output)
+    run(args.job, args.input, args.output, strict=args.strict, station_files=args.station_files)
     return 0
 
 

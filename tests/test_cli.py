@@ -36,3 +36,10 @@ def test_places_written_as_utf8_json(spark, data_root, tmp_path):
     main(["run", "publish_places", "--input", os.path.join(data_root, "sf0.001"), "--output", out])
     back = spark.read.json(out)
     assert set(back.columns) == {"area", "station", "latitude", "longitude"} and back.count() > 0
+
+
+def test_strict_inventory_names_missing_stations(data_root, tmp_path):
+    import pytest
+    with pytest.raises(FileNotFoundError, match="expected stations without weather files"):
+        main(["run", "weather_file_inventory", "--strict", "--input", os.path.join(data_root, "sf0.01"),
+              "--output", str(tmp_path / "inv")])
