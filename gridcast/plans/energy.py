@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.stats import (DESCRIBE_STATS, describe_aggs, describe_columns,
                                       pearson_from_parts, pearson_parts)
-from gridcast.functions.times import parse_utc, utc_hour
+from gridcast.functions.times import parse_utc, utc_hour, utc_instant
 from gridcast.functions.values import finite_or_null, is_finite, is_missing, nan_to_null
 from gridcast.operators.clean import (PERIOD_END, PERIOD_START, TEST_START, first_per_key,
                                       in_period)
 from gridcast.sources.tables import ENERGY_MEASURES, require_columns
-from gridcast.functions.times import utc_instant
 
 ENERGY_REQUIRED = ["area", "line_no", "utc_timestamp", "load_actual_entsoe_transparency",
                    "solar_generation_actual", "wind_onshore_generation_actual"]

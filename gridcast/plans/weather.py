@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.stats import DESCRIBE_STATS, describe_aggs, describe_columns
+from gridcast.functions.stats import describe_aggs, describe_columns
 from gridcast.functions.times import parse_utc
 from gridcast.functions.values import (file_stem, finite_or_null, folder_of, is_finite, is_missing,
                                        nan_to_null, station_key)
