@@ -17,7 +17,8 @@ from gridcast.functions.times import parse_utc
 from gridcast.functions.values import (file_stem, finite_or_null, folder_of, is_finite, is_missing,
                                        nan_to_null, station_key)
 from gridcast.operators.clean import PERIOD_END, PERIOD_START, first_per_key, in_period
-from gridcast.plans.energy import broken_rules, correlation_matrix_aggs, correlation_matrix_rows
+from gridcast.operators.reports import (broken_rules, correlation_entries, correlation_matrix_aggs,
+                                       correlation_matrix_rows, describe_entries, report_row)
 from gridcast.sources.tables import WEATHER_MEASURES, require_columns
 
 # Raw measure to clean panel column.
@@ -230,7 +231,6 @@ def profile_weather(raw: DataFrame) -> DataFrame:
     one row per station.
     """
     from pyspark.sql import Window
-    from gridcast.plans.energy import correlation_entries, describe_entries, report_row
     t = parse_utc("time")
     checks = _rule_checks()
     temp = finite_or_null("temp")
