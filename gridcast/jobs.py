@@ -414,3 +414,7 @@ def forecast_refresh_incremental(spark, root) -> DataFrame:
 
 def daily_load_profile(spark, root) -> DataFrame:
     return features.daily_load_profile(build_feature_table(spark, root))
+
+
+def station_hour_gaps(spark, root) -> DataFrame:
+    return weather.station_hour_gaps(prepare_station_weather(spark, root))

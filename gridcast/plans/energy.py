@@ -128,23 +128,31 @@ def approx_load_quantiles(energy: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def energy_hour_gaps(energy: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
-    """Runs of consecutive period hours with no clean row, per area.
+    """Runs of consecutive period hours with no clean row, per area."""
+    return hour_gaps(energy, "area", start, end)
+
+
+def hour_gaps(df: DataFrame, key: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Runs of consecutive full UTC hours of the period with no row, per ``key``.
 
     Works on the present hours only: a gap is the space between two
     consecutive present hours (plus the head and tail of the period), found
-    with one ``lag`` over each area's hours. Nothing is generated per missing hour.
+    with one ``lag`` over each key's hours. Nothing is generated per missing
+    hour. Rows off the full hour do not fill an hour.
     """
     from pyspark.sql import Window
     s, e = utc_instant(start), utc_instant(end)
-    hours = energy.select("area", F.unix_seconds("timestamp").alias("t")).distinct()
-    w = Window.partitionBy("area").orderBy("t")
+    t = F.unix_seconds("timestamp")
+    hours = (df.filter((F.pmod(t, F.lit(3600)) == 0) & in_period("timestamp", start, end))
+             .select(key, t.alias("t")).distinct())
+    w = Window.partitionBy(key).orderBy("t")
     prev = F.lag("t").over(w)
-    inner = hours.select("area", (prev + 3600).alias("gap_from"), (F.col("t") - 3600).alias("gap_to"))
-    bounds = hours.groupBy("area").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    head = bounds.select("area", F.unix_seconds(s).alias("gap_from"), (F.col("first") - 3600).alias("gap_to"))
-    tail = bounds.select("area", (F.col("last") + 3600).alias("gap_from"), F.unix_seconds(e).alias("gap_to"))
+    inner = hours.select(key, (prev + 3600).alias("gap_from"), (F.col("t") - 3600).alias("gap_to"))
+    bounds = hours.groupBy(key).agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    head = bounds.select(key, F.unix_seconds(s).alias("gap_from"), (F.col("first") - 3600).alias("gap_to"))
+    tail = bounds.select(key, (F.col("last") + 3600).alias("gap_from"), F.unix_seconds(e).alias("gap_to"))
     gaps = inner.unionByName(head).unionByName(tail).filter(F.col("gap_from") <= F.col("gap_to"))
-    return gaps.select("area", F.timestamp_seconds("gap_from").alias("gap_start"),
+    return gaps.select(key, F.timestamp_seconds("gap_from").alias("gap_start"),
                        ((F.col("gap_to") - F.col("gap_from")) / 3600 + 1).cast("long").alias("gap_hours"))
 
 

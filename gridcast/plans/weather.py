@@ -265,3 +265,9 @@ def profile_weather(raw: DataFrame) -> DataFrame:
         report_row("coverage", None, None, "n_cities", F.col("n_cities")))).alias("e"))
     return (per_city.unionByName(star)
             .select("scope", "e.section", "e.column_a", "e.column_b", "e.statistic", "e.value"))
+
+
+def station_hour_gaps(panel: DataFrame) -> DataFrame:
+    """Runs of missing full UTC hours per station in the clean panel over the period."""
+    from gridcast.plans.energy import hour_gaps
+    return hour_gaps(panel, "city")

@@ -153,3 +153,13 @@ PROFILE_WEATHER_SQL = " UNION ALL ".join([
     _long(WEATHER_CORRELATION_MATRIX_SQL, "'*'", "correlation", "column_a", "column_b", "'corr'", "corr"),
     _long(f"SELECT count(*) AS n FROM ({_CITIES})", "'*'", "coverage", "NULL", "NULL", "'n_cities'", "n"),
 ])
+
+STATION_HOUR_GAPS_SQL = f"""
+WITH p AS ({PREPARE_STATION_WEATHER_SQL}),
+cities AS (SELECT DISTINCT city FROM p WHERE minute(timestamp) = 0 AND second(timestamp) = 0),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2015-01-01 00:00:00', TIMESTAMP '2019-12-31 23:00:00', INTERVAL 1 HOUR)) AS h),
+missing AS (SELECT c.city, h.h FROM cities c CROSS JOIN hours h
+            WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.city = c.city AND p.timestamp = h.h)),
+runs AS (SELECT city, h, epoch(h) / 3600 - row_number() OVER (PARTITION BY city ORDER BY h) AS grp FROM missing)
+SELECT city, min(h) AS gap_start, count(*) AS gap_hours FROM runs GROUP BY city, grp
+"""

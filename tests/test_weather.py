@@ -37,6 +37,8 @@ CASES = [
      weather_sql.WEATHER_CORRELATION_MATRIX_SQL, ["column_a", "column_b"]),
     ("station_mean_temperature", lambda t: weather.station_mean_temperature(t.weather_raw),
      weather_sql.STATION_MEAN_TEMPERATURE_SQL, ["city"]),
+    ("station_hour_gaps", lambda t: weather.station_hour_gaps(_panel(t)), weather_sql.STATION_HOUR_GAPS_SQL,
+     ["city", "gap_start"]),
 ]
 
 
