@@ -418,3 +418,7 @@ def daily_load_profile(spark, root) -> DataFrame:
 
 def station_hour_gaps(spark, root) -> DataFrame:
     return weather.station_hour_gaps(prepare_station_weather(spark, root))
+
+
+def forecast_error_by_hour(spark, root) -> DataFrame:
+    return forecast.forecast_error_by_hour(forecast_residuals(spark, root), load_lags(spark, root))
