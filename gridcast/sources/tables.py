@@ -51,8 +51,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if spread:
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
+        try:
+            parallelism = spark.sparkContext.defaultParallelism
+            too_few = df.rdd.getNumPartitions() < parallelism
+        except Exception:  # sessions without RDD access plan the scan as it is
+            too_few = False
+        if too_few:
             df = df.repartition(parallelism)
     return df
 
