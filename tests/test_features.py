@@ -167,3 +167,28 @@ def test_approximate_weather_quantiles_are_close_in_rank(spark, odd):
                 ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
                 assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n, (r, name)
     assert expected_groups == len(got)
+
+
+def test_top_missing_columns_brute_force(spark, odd):
+    import math
+    table = jobs.build_station_feature_table(spark, odd)
+    rows = [r.asDict() for r in table.collect()]
+    members = {}
+    for r in jobs._t(spark, odd).market_areas.collect():
+        members.setdefault(r.area, set()).update(s.strip().lower() for s in r.stations)
+    plain = [c for c in features.STATION_TABLE_COLUMNS[2:] if c != "temp_c_by_station"]
+
+    def missing(v):
+        return v is None or (isinstance(v, float) and math.isnan(v))
+
+    expected = []
+    for area in sorted({r["area"] for r in rows}):
+        part = [r for r in rows if r["area"] == area]
+        counts = {c: sum(missing(r[c]) for r in part) for c in plain}
+        for s in members.get(area, ()):
+            counts[f"temp_c_{s}"] = sum(missing((r["temp_c_by_station"] or {}).get(s)) for r in part)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:15]
+        expected += [(area, i + 1, c, n) for i, (c, n) in enumerate(ranked)]
+    got = sorted((r.area, r.rank, r.column_name, r.n_missing) for r in
+                 jobs.top_missing_feature_columns(spark, odd).collect())
+    assert got == sorted(expected)
