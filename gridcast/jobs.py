@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.plans import (day_lengths, daylight, energy, features, forecast, holidays, payloads,
                             weather)
 from gridcast.session import use_utc
-from gridcast.sources.tables import Tables
+from gridcast.sources.tables import Tables, read_keyed
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -308,7 +308,7 @@ def forecast_runs(spark, root, params: forecast.GbtParams = forecast.GbtParams()
         try:
             for name in todo:
                 _RUNS[keys[name]] = forecast.train_per_area(
-                    spark, spark.read.parquet(path), forecast.FEATURE_SETS[name], params=params,
+                    spark, read_keyed(spark, path), forecast.FEATURE_SETS[name], params=params,
                     name=f"forecast-{name}", staged_path=path)
         finally:
             remove_scratch(path)

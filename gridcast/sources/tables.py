@@ -72,3 +72,19 @@ class Tables:
         if name in TABLE_NAMES:
             return read_table(self.spark, self.root, name, spread=name in FACT_TABLES)
         raise AttributeError(name)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet folders partitioned by key values (``area=Q00A/``), keeping the values as text.
+
+    Partition type inference would turn codes such as ``0012`` into numbers;
+    it is switched off while the folder is listed (the partition schema is
+    fixed when the DataFrame is created).
+    """
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    old = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(key, old)
