@@ -56,9 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="gridcast-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # Registering it with the context is enough for later calls; the session conf may be read-only.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
