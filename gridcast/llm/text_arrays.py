@@ -75,10 +75,10 @@ class Texts:
 
 
 def column_texts(column: pa.Array, lower: bool = True) -> Texts:
-    """The texts of an Arrow string column; nulls are empty."""
+    """The texts of an Arrow string or binary column; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.fill_null("").cast(pa.large_string())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column) or data is None:
