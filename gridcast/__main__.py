@@ -4,7 +4,7 @@
     python -m gridcast list
 
 Each job writes the formats its consumers need (see ``OUTPUTS``); other jobs
-write Parquet. Forecasting jobs also keep the fitted models per area.
+write Parquet. Forecasting jobs also keep the fitted trees per area.
 """
 
 from __future__ import annotations
@@ -57,20 +57,21 @@ def run(name: str, root: str, output: str, strict: bool = False, station_files:
         sinks.write_parquet(jobs.compare_with_provider(spark, root), output)
         return
     if name in ("forecast_load", "forecast_load_per_station"):
-        result = getattr(jobs, name)(spark, root)
-        sinks.write_parquet(result, f"{output}/metrics")
-        key = "stations" if name == "forecast_load_per_station" else "all_lags"
-        run_ = next(v for k, v in jobs._RUNS.items() if k[-1] == key)
-        for area, model in run_.models.items():
-            model.write().overwrite().save(f"{output}/models/area={area}")
-        if run_.predictions is not None:
-            sinks.write_parquet(run_.predictions, f"{output}/predictions", ["area"])
-        top = 30 if key == "stations" else None
-        sinks.write_parquet(forecast.ranked_importances(run_, top), f"{output}/importances")
+        stations = name == "forecast_load_per_station"
+        fitted = (jobs.fitted_station_forecasters if stations else jobs.fitted_forecasters)(spark, root)
+        sinks.write_parquet(fitted, f"{output}/models")
+        sinks.write_parquet(forecast.metrics(fitted), f"{output}/metrics")
+        sinks.write_parquet(forecast.forecasts(fitted), f"{output}/predictions", ["area"])
+        sinks.write_parquet(forecast.ranked_importances(fitted, 30 if stations else None), f"{output}/importances")
         return
     df = getattr(jobs, name)(spark, root)
-    for fmt, by in OUTPUTS.get(name, [("parquet", None)]):
-        target = f"{output}/{fmt}" if len(OUTPUTS.get(name, [])) > 1 else output
+    outputs = OUTPUTS.get(name, [("parquet", None)])
+    if len(outputs) > 1:  # compute the table once; its other forms are made from the stored one
+        sinks.write_parquet(df, f"{output}/parquet", dict(outputs)["parquet"])
+        df = spark.read.parquet(f"{output}/parquet")
+        outputs = [o for o in outputs if o[0] != "parquet"]
+    for fmt, by in outputs:
+        target = output if len(OUTPUTS.get(name, [])) < 2 else f"{output}/{fmt}"
         if fmt == "parquet":
             sinks.write_parquet(df, target, by)
         elif fmt == "csv":
@@ -80,9 +81,10 @@ def run(name: str, root: str, output: str, strict: bool = False, station_files:
         elif fmt == "points":
             features.write_points(df, target)
     if name in ("build_feature_table", "build_station_feature_table"):
-        features.table_coverage(df).orderBy("area").show(1000, truncate=False)
+        sinks.write_parquet(features.table_coverage(df), f"{output}/coverage")
     if name == "build_station_feature_table":
-        features.top_missing_feature_columns(df, jobs._t(spark, root).market_areas).show(1000, truncate=False)
+        gaps = features.top_missing_feature_columns(df, jobs._t(spark, root).market_areas)
+        sinks.write_parquet(gaps, f"{output}/missing")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -24,31 +24,39 @@ def _cos(deg: Column) -> Column:
     return F.cos(F.radians(deg))
 
 
-def sun_events_minutes(date_col, lat_col, lon_col) -> tuple[Column, Column]:
-    """Sunrise and sunset of a calendar date, in minutes after 00:00 UTC of that date.
-
-    The solar position is evaluated at the place's local solar noon. Both are
-    null when the sun does not reach the standard altitude that day.
-    """
-    date_col = F.col(date_col) if isinstance(date_col, str) else date_col
-    lat = F.col(lat_col) if isinstance(lat_col, str) else lat_col
-    lon = F.col(lon_col) if isinstance(lon_col, str) else lon_col
-    days = F.datediff(date_col, F.lit("2000-01-01").cast("date")).cast("double")
-    n = days - lon / 360.0
+def _event(days: Column, lat: Column, lon: Column, direction: int, at: Column) -> Column:
+    """Time of sunrise (-1) or sunset (1) if the sun kept its position of ``at`` (all in minutes after 00:00 UTC),
+    and the cosine of the hour angle, which lies outside -1..1 when there is no event."""
+    n = days - 0.5 + at / 1440.0
     mean_lon = F.pmod(280.460 + 0.9856474 * n, F.lit(360.0))
     anomaly = F.pmod(357.528 + 0.9856003 * n, F.lit(360.0))
     ecl_lon = mean_lon + 1.915 * _sin(anomaly) + 0.020 * _sin(2 * anomaly)
     obliquity = 23.439 - 0.0000004 * n
     decl = F.degrees(F.asin(_sin(obliquity) * _sin(ecl_lon)))
     right_asc = F.degrees(F.atan2(_cos(obliquity) * _sin(ecl_lon), _cos(ecl_lon)))
-    diff = mean_lon - right_asc
-    wrapped = F.pmod(diff + 180.0, F.lit(360.0)) - 180.0
-    eq_time = 4.0 * wrapped
+    eq_time = 4.0 * (F.pmod(mean_lon - right_asc + 180.0, F.lit(360.0)) - 180.0)
     cos_h = (_sin(F.lit(SUN_ALTITUDE_DEG)) - _sin(lat) * _sin(decl)) / (_cos(lat) * _cos(decl))
-    hour_angle = F.when(F.abs(cos_h) <= 1.0, F.degrees(F.acos(cos_h)))
-    sunrise = 720.0 - 4.0 * (lon + hour_angle) - eq_time
-    sunset = 720.0 - 4.0 * (lon - hour_angle) - eq_time
-    return sunrise, sunset
+    hour_angle = F.degrees(F.acos(F.greatest(F.least(cos_h, F.lit(1.0)), F.lit(-1.0))))
+    return F.struct((720.0 - 4.0 * (lon - direction * hour_angle) - eq_time).alias("minutes"), cos_h.alias("cos_h"))
+
+
+def sun_events_minutes(date_col, lat_col, lon_col) -> tuple[Column, Column]:
+    """Sunrise and sunset of a calendar date, in minutes after 00:00 UTC of that date.
+
+    The first estimate uses the solar position at local noon; each further one
+    uses the position at the estimate before it. Both are null when the sun does
+    not reach the standard altitude that day.
+    """
+    date_col, lat, lon = (F.col(c) if isinstance(c, str) else c for c in (date_col, lat_col, lon_col))
+    days = F.datediff(date_col, F.lit("2000-01-01").cast("date")).cast("double")
+    noon = F.struct((720.0 - 4.0 * lon).alias("minutes"), F.lit(0.0).alias("cos_h"))
+
+    def solved(direction: int) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(4)), noon,
+                           lambda last, _: _event(days, lat, lon, direction, last["minutes"]),
+                           lambda last: F.when(F.abs(last["cos_h"]) <= 1.0, last["minutes"]))
+
+    return solved(-1), solved(1)
 
 
 def minutes_to_instant(date_col, minutes: Column) -> Column:

@@ -91,12 +91,12 @@ def format_hms(seconds) -> Column:
 
 
 def parse_duration_minutes(c) -> Column:
-    """'H:MM' (blanks around ignored) to minutes; any other form gives null."""
-    t = F.trim(_col(c))
+    """'H:MM' (white space around ignored) to minutes; any other form, or more minutes than fit, gives null."""
+    t = F.regexp_replace(_col(c), r"^[\s\u00a0]+|[\s\u00a0]+$", "")
     ok = t.rlike(r"^[0-9]+:[0-9]+$")
     hours = F.split_part(t, F.lit(":"), F.lit(1)).try_cast("int")
     minutes = F.split_part(t, F.lit(":"), F.lit(2)).try_cast("int")
-    return F.when(ok, hours * 60 + minutes)
+    return F.when(ok, F.try_add(F.try_multiply(hours, F.lit(60)), minutes))
 
 
 def german_weekday_name(date_col) -> Column:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.functions.boosted_trees import TreeParams
 from gridcast.plans import (day_lengths, daylight, energy, features, forecast, holidays, payloads,
                             weather)
 from gridcast.session import use_utc
-from gridcast.sources.tables import Tables, read_keyed
+from gridcast.sources.tables import Tables
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -277,47 +278,23 @@ def weather_chunk_plan(spark, root) -> DataFrame:
 
 # Forecasting ---------------------------------------------------------------------------------
 
-_RUNS: dict = {}
-
-
 def _model_rows(spark, root) -> DataFrame:
     return forecast.forecast_rows(build_feature_table(spark, root))
 
 
-def _stage_model_rows(spark, root) -> str:
-    """Stage the cleaned model rows (complete in every feature of every set and the label) once."""
-    cols = forecast.FEATURE_SETS["all_lags"] + [forecast.LABEL]
-    rows = forecast.clean_model_rows(_model_rows(spark, root), cols)
-    return forecast.stage_training_rows(spark, rows, forecast.FEATURE_SETS["all_lags"], forecast.LABEL,
-                                        forecast.TEST_START, "forecast-rows")
+def fitted_forecasters(spark, root, feature_sets=("all_lags",), params: TreeParams = TreeParams()) -> DataFrame:
+    """Forecasters of the named feature sets per area, all fitted on rows complete in every feature of every set."""
+    sets = {name: forecast.FEATURE_SETS[name] for name in feature_sets}
+    rows = forecast.clean_model_rows(_model_rows(spark, root), forecast.FEATURE_SETS["all_lags"] + [forecast.LABEL])
+    return forecast.fit_forecasters(rows, sets, params=params)
 
 
-def forecast_runs(spark, root, params: forecast.GbtParams = forecast.GbtParams(),
-                  sets: tuple[str, ...] = tuple(forecast.FEATURE_SETS)) -> dict:
-    """Fit the given feature sets per area, once per session and data folder.
-
-    All sets train on the same cleaned rows, staged once in the checkpoint
-    folder and removed after the last fit; ``all_lags`` is the forecaster of
-    ``forecast_load``. Fitted models, predictions and importances are kept.
-    """
-    from gridcast.session import remove_scratch
-    keys = {name: (spark.sparkContext.applicationId, root, params, name) for name in sets}
-    todo = [name for name in sets if keys[name] not in _RUNS]
-    if todo:
-        path = _stage_model_rows(spark, root)
-        try:
-            for name in todo:
-                _RUNS[keys[name]] = forecast.train_per_area(
-                    spark, read_keyed(spark, path), forecast.FEATURE_SETS[name], params=params,
-                    name=f"forecast-{name}", staged_path=path)
-        finally:
-            remove_scratch(path)
-    return {name: _RUNS[keys[name]] for name in sets}
-
-
-def forecast_run(spark, root, feature_set: str = "all_lags",
-                 params: forecast.GbtParams = forecast.GbtParams()) -> forecast.ForecastRun:
-    return forecast_runs(spark, root, params, (feature_set,))[feature_set]
+def fitted_station_forecasters(spark, root, params: TreeParams = TreeParams()) -> DataFrame:
+    """Forecasters per area on the temperatures of its stations."""
+    rows = forecast.station_feature_rows(build_station_feature_table(spark, root))
+    rows = forecast.clean_station_rows(rows, _t(spark, root).market_areas)
+    features = forecast.STATION_BASE_FEATURES + ["temp_c_mean", "temp_c_std"]
+    return forecast.fit_forecasters(rows, {"stations": features}, params=params)
 
 
 def compare_with_provider(spark, root) -> DataFrame:
@@ -334,18 +311,15 @@ def compare_with_provider(spark, root) -> DataFrame:
 
 
 def forecast_load(spark, root) -> DataFrame:
-    return forecast_run(spark, root).metrics()
+    return forecast.metrics(fitted_forecasters(spark, root)).drop("feature_set", "n_features")
 
 
 def feature_importances(spark, root) -> DataFrame:
-    return forecast.ranked_importances(forecast_run(spark, root))
+    return forecast.ranked_importances(fitted_forecasters(spark, root))
 
 
 def forecast_residuals(spark, root) -> DataFrame:
-    preds = forecast_run(spark, root).predictions
-    if preds is None:
-        return spark.createDataFrame([], "area string, timestamp timestamp, y double, yhat double, residual double")
-    return preds
+    return forecast.forecasts(fitted_forecasters(spark, root)).drop("feature_set")
 
 
 def actual_vs_predicted(spark, root) -> DataFrame:
@@ -353,15 +327,7 @@ def actual_vs_predicted(spark, root) -> DataFrame:
 
 
 def compare_feature_sets(spark, root) -> DataFrame:
-    from pyspark.sql import functions as F
-    runs = forecast_runs(spark, root)
-    out = None
-    for name, run in runs.items():
-        part = run.metrics().select("area", F.lit(name).alias("feature_set"),
-                                    F.lit(len(forecast.FEATURE_SETS[name])).cast("int").alias("n_features"),
-                                    "n_train", "n_test", "rmse", "mae")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return forecast.metrics(fitted_forecasters(spark, root, tuple(forecast.FEATURE_SETS)))
 
 
 def cleaning_audit(spark, root) -> DataFrame:
@@ -369,26 +335,15 @@ def cleaning_audit(spark, root) -> DataFrame:
     return forecast.cleaning_audit(_model_rows(spark, root), cols)
 
 
-def forecast_load_per_station(spark, root, params: forecast.GbtParams = forecast.GbtParams()) -> DataFrame:
-    from pyspark.sql import functions as F
-    key = (spark.sparkContext.applicationId, root, params, "stations")
-    if key not in _RUNS:
-        t = _t(spark, root)
-        rows = forecast.station_feature_rows(build_station_feature_table(spark, root))
-        rows = forecast.clean_station_rows(rows, t.market_areas)
-        feats = forecast.station_features_by_area(t.market_areas)
-        _RUNS[key] = forecast.train_per_area(spark, rows, feats, params=params, name="forecast-stations")
-    run = _RUNS[key]
-    n_feat = spark.createDataFrame([(a, len(f)) for a, f in run.features_by_area.items()],
-                                   "area string, n_features int")
-    return run.metrics().join(n_feat, "area").select("area", "n_features", "n_train", "n_test", "rmse", "mae")
+def forecast_load_per_station(spark, root) -> DataFrame:
+    return forecast.metrics(fitted_station_forecasters(spark, root)).drop("feature_set")
 
 
 def forecast_refresh_incremental(spark, root) -> DataFrame:
     """Stream the market lines into the energy table, then refresh features and forecasts of changed hours.
 
     Static inputs (regional weather, sun table, holidays) are built once and
-    stored; the all-lags models per area come from ``forecast_run``. Returns
+    stored; the all-lags forecasters come from ``fitted_forecasters``. Returns
     the newest forecast of every refreshed test hour.
     """
     from gridcast.session import scratch_dir
@@ -403,10 +358,9 @@ def forecast_refresh_incremental(spark, root) -> DataFrame:
                      ("holidays", prepare_holidays(spark, root))]:
         df.write.mode("overwrite").parquet(f"{base}/{name}")
         stored[name] = spark.read.parquet(f"{base}/{name}")
-    run = forecast_run(spark, root)
     inputs = refresh.RefreshInputs(energy_table=energy_table, regional=stored["regional"], sun=stored["sun"],
                                    areas=t.market_areas, pages=t.holiday_pages, holidays=stored["holidays"],
-                                   models=run.models, features=forecast.FEATURE_SETS["all_lags"],
+                                   fitted=fitted_forecasters(spark, root), features=forecast.FEATURE_SETS["all_lags"],
                                    output=f"{base}/out")
     refresh.start_refresh(spark, inputs, f"{base}/refresh-checkpoint").awaitTermination()
     return refresh.current_forecasts(spark, f"{base}/out")

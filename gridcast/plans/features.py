@@ -100,7 +100,7 @@ def dashboard_series(table: DataFrame, start: str = TEST_START, end: str = "2019
     if kind not in ("all", "working", "weekend", "holiday"):
         raise ValueError(f"unknown day type {kind!r}")
     rows = (table.filter(F.col("timestamp").between(utc_instant(start), utc_instant(end)))
-            .select("area", "timestamp", "load_mw", "temp_c", day_type().alias("day_type")))
+            .select("area", "timestamp", "load_mw", "temp_c", F.coalesce(day_type(), F.lit("working")).alias("day_type")))
     return rows if kind == "all" else rows.filter(F.col("day_type") == kind)
 
 

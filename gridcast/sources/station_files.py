@@ -3,63 +3,57 @@
 A multi-file CSV scan binds columns by position, so files whose headers
 differ would silently swap values. The reader therefore reads the header
 line of every file first, groups files by header, scans each group with its
-own header and binds columns by name, then appends the groups by name. The
+own header and binds columns by name, then appends the groups by name. No
+file is left out: a first line without the required columns is an error. The
 result has the schema of the ``weather_raw`` table (``source_file``,
 ``line_no``, ``time`` and the measures), so every weather job runs on it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.sources.tables import WEATHER_MEASURES, MissingColumnsError
 
 REQUIRED_CSV_COLUMNS = ["time", "temp", "rhum", "prcp", "wspd", "pres"]
-
-
-def station_file_headers(spark: SparkSession, pattern: str) -> DataFrame:
-    """(source_file, header) for every CSV file matching ``pattern``: the first line of each file."""
-    lines = spark.read.option("lineSep", "\n").text(pattern).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value"),
-        F.col("_metadata.file_size").alias("_size"))
-    # The header is the line that names a 'time' column.
-    headers = lines.filter(F.array_contains(F.split(F.trim("value"), r"\s*,\s*"), "time"))
-    return headers.groupBy("source_file").agg(F.first("value").alias("header"))
+# An error names at most so many files of one layout.
+MAX_FILES_NAMED = 20
 
 
 def read_station_files(spark: SparkSession, pattern: str, strict: bool = True) -> DataFrame:
     """All station CSV files under ``pattern`` with columns bound by header name.
 
-    ``strict`` fails naming the files that lack a required column; otherwise
-    those files are skipped. Line numbers count data lines from 1 within a file.
+    ``strict`` fails naming files that lack a required column; otherwise those
+    files are skipped. Line numbers count data lines from 1 within a file.
     """
-    groups = station_file_headers(spark, pattern).groupBy("header").agg(
-        F.collect_list("source_file").alias("files")).collect()
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", "^\ufeff", "").alias("value")).filter(F.trim("value") != "")
+    first = F.min(F.struct("row", "value"))
+    headers = lines.groupBy("source_file").agg(first.alias("first")).select(
+        "source_file", F.col("first.row").alias("header_row"), F.col("first.value").alias("header"))
     parts, bad = [], []
-    for g in groups:
-        names = [c.strip() for c in g.header.split(",")]
-        missing = [c for c in REQUIRED_CSV_COLUMNS if c not in names]
-        if missing:
-            bad.append(f"{', '.join(g.files)} (missing {', '.join(missing)})")
+    for (header,) in headers.select("header").distinct().collect():  # a few layouts, however many files
+        names = [c.strip() for c in next(csv.reader([header]))]
+        of_header = headers.filter(F.col("header") == header)
+        if missing := [c for c in REQUIRED_CSV_COLUMNS if c not in names]:
+            files = [r.source_file for r in of_header.orderBy("source_file").limit(MAX_FILES_NAMED).collect()]
+            bad.append(f"{', '.join(files)} (missing {', '.join(missing)})")
             continue
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = (spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(g.files)
-              .select(F.col("_metadata.file_path").alias("source_file"),
-                      F.monotonically_increasing_id().alias("_row"),
-                      *[F.col(f"`{n}`").alias(n) for n in names]))
-        typed = df.select("source_file", "_row", F.col("time"),
-                          *[(F.col(m).try_cast("double") if m in names else F.lit(None).cast("double")).alias(m)
-                            for m in WEATHER_MEASURES])
-        parts.append(typed)
+        row = F.from_csv("value", ", ".join(f"`{i}` string" for i in range(len(names))))
+        data = lines.join(of_header, "source_file").filter("row > header_row").select("source_file", "row", row.alias("r"))
+        column = {n: F.col(f"r.`{i}`") for i, n in enumerate(names)}
+        parts.append(data.select("source_file", "row", column["time"].alias("time"), *[
+            column.get(m, F.lit(None).cast("string")).try_cast("double").alias(m) for m in WEATHER_MEASURES]))
     if bad and strict:
         raise MissingColumnsError("station files without required columns: " + "; ".join(bad))
     if not parts:
         raise FileNotFoundError(f"no readable station files match {pattern}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    from pyspark.sql import Window
-    # Monthly files are small and never split, so scan order within a file is line order.
-    line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("_row"))
-    return out.select("source_file", line_no.cast("long").alias("line_no"), "time", *WEATHER_MEASURES)
+    # A row's number within its file; rows of a file are numbered in line order, also where a file is split.
+    line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("row"))
+    return reduce(DataFrame.unionByName, parts).select("source_file", line_no.cast("long").alias("line_no"), "time",
+                                                       *WEATHER_MEASURES)

@@ -2,12 +2,12 @@ from gridcast.plans import day_lengths
 from gridcast.sources.tables import DAY_LENGTHS_SCHEMA
 from tests.compare import rows_of
 
-# Minutes of the monthly day lengths of a central European capital, January to December.
-VIENNA_MINUTES = [532, 619, 716, 824, 916, 967, 944, 863, 759, 655, 558, 506]
+# Day lengths invented for the test: longest in June, shortest in December.
+MINUTES = [500 + 80 * min(m, 12 - m) + 3 * (m == 5) for m in range(1, 13)]
 
 
 def _table(spark):
-    texts = [f"{m // 60}:{m % 60:02d}" for m in VIENNA_MINUTES]
+    texts = [f"{m // 60}:{m % 60:02d}" for m in MINUTES]
     rows = [("XA", i + 1, f"m{i + 1}", t) for i, t in enumerate(texts)]
     rows += [("XB", 1, "Januar", "8:52"), ("XB", 2, "Februar", "8"), ("XB", 3, "März", "a:10"),
              ("XB", 4, "April", None), ("XB", 5, "Mai", " 9:30"), ("XB", 6, "Juni", "8:52")]
@@ -27,14 +27,14 @@ def test_minutes_parse(spark):
 def test_extremes_and_ties(spark):
     got = {(r["country"], r["extreme"]): (r["month_index"], r["minutes"])
            for r in rows_of(day_lengths.day_length_extremes(_table(spark)))}
-    assert got[("XA", "max")] == (6, 967) and got[("XA", "min")] == (12, 506)
+    assert got[("XA", "max")] == (6, 980) and got[("XA", "min")] == (12, 500)
     assert got[("XB", "max")] == (5, 570) and got[("XB", "min")] == (1, 532)
 
 
 def test_trend_matches_brute_force(spark):
     import numpy as np
     got = {r["country"]: r["corr"] for r in rows_of(day_lengths.day_length_trend(_table(spark)))}
-    expected = np.corrcoef(np.arange(1, 13), VIENNA_MINUTES)[0, 1]
+    expected = np.corrcoef(np.arange(1, 13), MINUTES)[0, 1]
     assert abs(got["XA"] - expected) < 1e-12
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +7,6 @@ from pyspark.sql import functions as F
 from gridcast.plans import daylight
 from tests.compare import rows_of
 
-# Minutes of daylight of a central European capital (48.2082 N, 16.3738 E) by month.
-VIENNA_MINUTES = [532, 619, 716, 824, 916, 967, 944, 863, 759, 655, 558, 506]
 AREAS_SCHEMA = "area string, country string, time_zone string, name string, stations array<string>"
 
 
@@ -28,16 +27,34 @@ def test_places_decode_and_round(spark):
         ("A", "st_pölten", 48.204123, 15.623457), ("A", "x", None, None)]
 
 
-def test_day_length_close_to_published_table(vienna):
-    places, areas = vienna
-    sun = daylight.build_sun_table(daylight.station_sun_times(places, "2019-01-01", "2019-12-31"), areas)
-    mid = rows_of(sun.filter(F.dayofmonth("date") == 15).orderBy("date"))
-    assert len(mid) == 12
-    for r, minutes in zip(mid, VIENNA_MINUTES):
-        length = (r["sunset_avg_seconds"] - r["sunrise_avg_seconds"]) / 60
-        assert abs(length - minutes) <= 6, (r["date"], length, minutes)
-        h, m, s = (int(x) for x in r["sunrise_avg"].split(":"))
-        assert h * 3600 + m * 60 + s == r["sunrise_avg_seconds"] % 86400
+def altitude(seconds, lat, lon):
+    """Altitude of the sun's centre in degrees at a Unix time, from its longitude and the sidereal time."""
+    d = seconds / 86400 + 2440587.5 - 2451545.0
+    t = d / 36525
+    m = math.radians(357.52911 + 35999.05029 * t)
+    centre = (1.914602 - 0.004817 * t) * math.sin(m) + 0.019993 * math.sin(2 * m) + 0.000289 * math.sin(3 * m)
+    sun = math.radians(280.46646 + 36000.76983 * t + centre - 0.00569)
+    tilt = math.radians(23.43929 - 0.0130042 * t)
+    ra, decl = math.atan2(math.cos(tilt) * math.sin(sun), math.cos(sun)), math.asin(math.sin(tilt) * math.sin(sun))
+    hour_angle = math.radians(280.46061837 + 360.98564736629 * d + lon) - ra
+    lat = math.radians(lat)
+    return math.degrees(math.asin(math.sin(lat) * math.sin(decl) + math.cos(lat) * math.cos(decl) * math.cos(hour_angle)))
+
+
+def test_events_lie_where_the_sun_crosses_the_horizon(spark):
+    lats = {"a": 35.0, "b": 48.2, "c": 60.0, "d": 65.0, "e": 66.0}
+    places = spark.createDataFrame([("A", s, lat, 16.0) for s, lat in lats.items()],
+                                   "area string, station string, latitude double, longitude double")
+    rows = daylight.station_sun_times(places, "2019-01-01", "2019-12-31").select(
+        "station", F.unix_seconds("sunrise_utc").alias("rise"), F.unix_seconds("sunset_utc").alias("set")).collect()
+    assert len(rows) == 5 * 365
+    for r in rows[::3]:
+        for event, direction in ((r["rise"], 1), (r["set"], -1)):
+            if event is None:
+                assert lats[r["station"]] > 65.5
+                continue
+            below, above = (altitude(event + s * direction, lats[r["station"]], 16.0) + 0.833 for s in (-120, 120))
+            assert below < 0 < above, (r, below, above)
 
 
 def test_polar_night_gives_nulls(spark):

@@ -30,3 +30,16 @@ def test_missing_column_is_named(spark, tmp_path):
     (folder / "x_2019_01.csv").write_text("time,temp\n2019-01-01 00:00:00,1.0\n")
     with pytest.raises(MissingColumnsError, match="x_2019_01.csv.*rhum"):
         read_station_files(spark, f"{tmp_path}/d/*/*.csv")
+
+
+def test_no_file_is_left_out(spark, tmp_path):
+    folder = tmp_path / "d" / "x"
+    folder.mkdir(parents=True)
+    header = "time,temp,rhum,prcp,wspd,pres"
+    quoted = ",".join(f'"{c}"' for c in header.split(","))
+    (folder / "x_2019_01.csv").write_text(f"{quoted}\n2019-01-01 00:00:00,1.0,,,,\n")
+    assert [(r.line_no, r.time, r.temp) for r in read_station_files(spark, f"{tmp_path}/d/*/*.csv").collect()] == [
+        (1, "2019-01-01 00:00:00", 1.0)]
+    (folder / "x_2019_02.csv").write_text(header.replace("time", "datum") + "\n2019-02-01 00:00:00,1.0,,,,\n")
+    with pytest.raises(MissingColumnsError, match="x_2019_02.csv.*time"):
+        read_station_files(spark, f"{tmp_path}/d/*/*.csv")
