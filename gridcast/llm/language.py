@@ -220,11 +220,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")
 
 
-def drop_undetermined(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def drop_undetermined(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language can be told, with all their columns; ``lang`` is not changed."""
-    keys = F.xxhash64("text").alias("text_key")
-    found = identify_language(documents.select(keys.alias("doc_id"), "text"), model)
-    rejected = (found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-                .select(F.col("doc_id").alias("rejected")).distinct())
+    found = identify_language(documents.select(F.xxhash64("text").alias("doc_id"), "text"), model)
+    rejected = found.filter(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected")).distinct()
     rows = documents.select(F.struct("*").alias("row"))
     return rows.join(rejected, F.xxhash64("row.text") == F.col("rejected"), "left_anti").select("row.*")
