@@ -138,18 +138,20 @@ def hour_gaps(df: DataFrame, key: str, start: str = PERIOD_START, end: str = PER
     Works on the present hours only: a gap is the space between two
     consecutive present hours (plus the head and tail of the period), found
     with one ``lag`` over each key's hours. Nothing is generated per missing
-    hour. Rows off the full hour do not fill an hour.
+    hour. Rows off the full hour do not fill an hour;
+    a key without any full hour has one gap as long as the period.
     """
     from pyspark.sql import Window
     s, e = utc_instant(start), utc_instant(end)
     t = F.unix_seconds("timestamp")
-    hours = (df.filter((F.pmod(t, F.lit(3600)) == 0) & in_period("timestamp", start, end))
-             .select(key, t.alias("t")).distinct())
+    full = (F.pmod(t, F.lit(3600)) == 0) & in_period("timestamp", start, end)
+    hours = df.filter(full).select(key, t.alias("t")).distinct()
     w = Window.partitionBy(key).orderBy("t")
     prev = F.lag("t").over(w)
     inner = hours.select(key, (prev + 3600).alias("gap_from"), (F.col("t") - 3600).alias("gap_to"))
-    bounds = hours.groupBy(key).agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    head = bounds.select(key, F.unix_seconds(s).alias("gap_from"), (F.col("first") - 3600).alias("gap_to"))
+    bounds = df.groupBy(key).agg(F.min(F.when(full, t)).alias("first"), F.max(F.when(full, t)).alias("last"))
+    head = bounds.select(key, F.unix_seconds(s).alias("gap_from"),
+                         F.coalesce(F.col("first") - 3600, F.unix_seconds(e)).alias("gap_to"))
     tail = bounds.select(key, (F.col("last") + 3600).alias("gap_from"), F.unix_seconds(e).alias("gap_to"))
     gaps = inner.unionByName(head).unionByName(tail).filter(F.col("gap_from") <= F.col("gap_to"))
     return gaps.select(key, F.timestamp_seconds("gap_from").alias("gap_start"),

@@ -7,12 +7,15 @@ extraction inside the JVM; no HTML parser runs per row.
 
 from __future__ import annotations
 
+import re
+from html.entities import name2codepoint
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded in cell text, with their characters.
-HTML_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'",
-                 "&amp;": "&"}
+# Characters of named references; blanks that do not break count as plain blanks.
+_NAMED = {**{name: chr(code) for name, code in name2codepoint.items()}, "apos": "'", "nbsp": " "}
 
 
 def _col(c) -> Column:
@@ -20,14 +23,10 @@ def _col(c) -> Column:
 
 
 def first_table_with_class(html, css_class: str) -> Column:
-    """The first ``<table>`` element whose class list contains ``css_class``; null when none."""
-    tables = F.regexp_extract_all(_col(html), F.lit(r"(?is)<table\b[^>]*>.*?</table>"), 0)
-
-    def has_class(t):
-        cls = F.regexp_extract(t, r"(?is)^<table\b[^>]*?\bclass\s*=\s*[\"']([^\"']*)[\"']", 1)
-        return F.array_contains(F.split(F.trim(cls), r"\s+"), F.lit(css_class))
-
-    return F.get(F.filter(tables, has_class), 0)
+    """The first ``<table>`` element whose class list contains ``css_class``, inside another table or not; null when none."""
+    name = rf"(?:[^\"']*\s)?{re.escape(css_class)}(?:\s[^\"']*)?"
+    table = rf"(?is)<table\b(?=[^>]*\sclass\s*=\s*[\"']{name}[\"'])[^>]*>.*?</table>"
+    return F.nullif(F.regexp_extract(_col(html), table, 0), F.lit(""))
 
 
 def tbody_rows(table) -> Column:
@@ -41,9 +40,21 @@ def row_cells(row) -> Column:
     return F.regexp_extract_all(_col(row), F.lit(r"(?is)<td\b[^>]*>(.*?)</td>"), 1)
 
 
+def _character(reference: Column) -> Column:
+    """The character of a reference such as ``&uuml;``, ``&#252;`` or ``&#xFC;``; unknown ones stay as they are."""
+    name = F.regexp_extract(reference, "^&(.*);$", 1)
+    digits = F.regexp_extract(name, "^#[xX]?(.*)$", 1)
+    code = F.when(name.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    numbered = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    named = F.create_map(*[F.lit(x) for x in chain.from_iterable(_NAMED.items())])
+    return F.coalesce(F.when(name.startswith("#"), numbered).otherwise(F.try_element_at(named, name)), reference)
+
+
 def cell_text(cell) -> Column:
     """Cell text: tags removed, entities decoded, surrounding white space stripped."""
     text = F.regexp_replace(_col(cell), r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(r"&(?!amp;)(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z0-9]+);"), 0))
+    text = F.aggregate(found, text, lambda done, reference: F.replace(done, reference, _character(reference)))
+    text = F.replace(text, F.lit("&amp;"), F.lit("&"))  # last, as what it yields is no reference
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
