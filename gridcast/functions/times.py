@@ -23,9 +23,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_utc(c) -> Column:
+def parse_utc(c, colon_offsets: bool = False) -> Column:
     """Text to a UTC instant; anything not in an accepted form (or impossible) is null.
 
+    Offsets are written +0100; with ``colon_offsets`` also +01:00.
+
     The naive form gets an explicit 'Z' before parsing, so the result never
     depends on the session time zone.
     """
@@ -33,6 +35,8 @@ def parse_utc(c) -> Column:
     sep = F.substring(c, 11, 1)
     # Cheap shape checks first, so each text reaches at most the one parser it can match.
     iso = F.when(sep == "T", F.try_to_timestamp(c, F.lit(ISO_OFFSET_PATTERN)))
+    if colon_offsets:
+        iso = F.when((sep == "T") & (F.length(c) == 25), F.try_to_timestamp(c, F.lit(ISO_OFFSET_PATTERN + "X"))).otherwise(iso)
     naive = F.when((sep == " ") & (F.length(c) == 19),
                    F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(NAIVE_PATTERN + "X")))
     return F.coalesce(iso, naive)

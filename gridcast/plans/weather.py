@@ -45,7 +45,7 @@ def prepare_station_weather(raw: DataFrame, start: str = PERIOD_START, end: str
     """
     require_columns(raw, WEATHER_REQUIRED, "weather_raw")
     lines = (raw.select(folder_of("source_file").alias("city"), "source_file", "line_no",
-                        parse_utc("time").alias("timestamp"),
+                        parse_utc("time", colon_offsets=True).alias("timestamp"),
                         *[nan_to_null(src).alias(dst) for src, dst in PANEL_RENAMES.items()])
              .filter(F.col("timestamp").isNotNull() & in_period("timestamp", start, end)))
     return first_per_key(lines, ["city", "timestamp"], ["source_file", "line_no"], PANEL_MEASURES)
@@ -85,9 +85,9 @@ def weather_file_parts(raw: DataFrame) -> DataFrame:
     stem = file_stem("source_file")
     parts = F.split(stem, "_")
     n = F.size(parts)
-    year = F.when(n >= 3, F.get(parts, n - 2).try_cast("int"))
-    month = F.when(n >= 3, F.get(parts, n - 1).try_cast("int"))
-    prefix = F.when(n >= 3, F.array_join(F.slice(parts, 1, n - 2), "_"))
+    year = F.when(n >= 2, F.get(parts, n - 2).try_cast("int"))
+    month = F.when(n >= 2, F.get(parts, n - 1).try_cast("int"))
+    prefix = F.when(n >= 2, F.array_join(F.slice(parts, 1, n - 2), "_"))
     city = folder_of("source_file")
     out = files.select("source_file", city.alias("city"), year.alias("year"), month.alias("month"),
                        F.col("n_rows").cast("long"), prefix.alias("_prefix"))
@@ -128,7 +128,7 @@ def weather_missing_counts(raw: DataFrame) -> DataFrame:
 
 def weather_invalid_times(raw: DataFrame) -> DataFrame:
     """Lines whose time is null or unparsable, with the raw text."""
-    return raw.filter(parse_utc("time").isNull()).select("source_file", "line_no", "time")
+    return raw.filter(parse_utc("time", colon_offsets=True).isNull()).select("source_file", "line_no", "time")
 
 
 def _rule_checks() -> dict:
@@ -159,7 +159,7 @@ def weather_violation_counts(raw: DataFrame) -> DataFrame:
 
 def weather_duplicate_count(raw: DataFrame) -> DataFrame:
     """Rows beyond the first per (city, parsed time); unparsable times count as one value."""
-    keys = (with_city(raw).groupBy("city", parse_utc("time").alias("t"))
+    keys = (with_city(raw).groupBy("city", parse_utc("time", colon_offsets=True).alias("t"))
             .agg(F.count(F.lit(1)).alias("n")))
     per_city = keys.groupBy("city").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
     return per_city.select("city", F.col("n_rows").cast("long"), F.col("n_keys").cast("long"),
@@ -168,7 +168,7 @@ def weather_duplicate_count(raw: DataFrame) -> DataFrame:
 
 def station_time_coverage(raw: DataFrame) -> DataFrame:
     """Rows, parsable times and time range per city, plus an all-stations row with city '*'."""
-    times = with_city(raw).select("city", parse_utc("time").alias("t"))
+    times = with_city(raw).select("city", parse_utc("time", colon_offsets=True).alias("t"))
     per_key = times.groupBy("city", "t").agg(F.count(F.lit(1)).alias("n"))
     cities = per_key.groupBy("city").agg(
         F.sum("n").alias("n_rows"), F.sum(F.when(F.col("t").isNotNull(), F.col("n"))).alias("n_valid_times"),
@@ -231,7 +231,7 @@ def profile_weather(raw: DataFrame) -> DataFrame:
     one row per station.
     """
     from pyspark.sql import Window
-    t = parse_utc("time")
+    t = parse_utc("time", colon_offsets=True)
     checks = _rule_checks()
     temp = finite_or_null("temp")
     aggs = ([F.count(F.lit(1)).alias("n_rows")]

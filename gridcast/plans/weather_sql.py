@@ -39,9 +39,9 @@ WITH f AS (SELECT source_file, count(*) AS n_rows FROM weather_raw GROUP BY sour
 s AS (SELECT *, {CITY} AS city,
         string_split(regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.csv$', ''), '_') AS parts FROM f)
 SELECT source_file, city,
-  CASE WHEN len(parts) >= 3 THEN TRY_CAST(parts[len(parts) - 1] AS INTEGER) END AS year,
-  CASE WHEN len(parts) >= 3 THEN TRY_CAST(parts[len(parts)] AS INTEGER) END AS month, n_rows,
-  coalesce(len(parts) >= 3 AND TRY_CAST(parts[len(parts) - 1] AS INTEGER) IS NOT NULL
+  CASE WHEN len(parts) >= 2 THEN TRY_CAST(parts[len(parts) - 1] AS INTEGER) END AS year,
+  CASE WHEN len(parts) >= 2 THEN TRY_CAST(parts[len(parts)] AS INTEGER) END AS month, n_rows,
+  coalesce(len(parts) >= 2 AND TRY_CAST(parts[len(parts) - 1] AS INTEGER) IS NOT NULL
     AND TRY_CAST(parts[len(parts)] AS INTEGER) BETWEEN 1 AND 12
     AND array_to_string(parts[1:len(parts) - 2], '_') = city, false) AS valid
 FROM s

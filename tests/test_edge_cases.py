@@ -19,6 +19,21 @@ def test_instant_forms(spark):
     assert got[3:] == [None] * 7
 
 
+def test_offsets_with_a_colon(spark):
+    df = spark.createDataFrame([("2015-01-01T01:00:00+01:00",), ("2015-01-01T01:00:00+0100",), ("2015-01-01T00:00:00Z",),
+                                ("2015-01-01T01:00:00+01:xx",)], "s string")
+    got = [r.t for r in df.select(parse_utc("s", colon_offsets=True).alias("t")).collect()]
+    assert got == [dt.datetime(2015, 1, 1)] * 3 + [None]
+    assert df.select(parse_utc("s").alias("t")).first().t is None
+
+
+def test_file_names_of_year_and_month_alone(spark):
+    rows = [(f"raw/d/c/{name}.csv", 1, None, *([None] * 11)) for name in ("2019_03", "c_2019_03", "03")]
+    got = {r.source_file[8:-4]: (r.year, r.month, r.valid)
+           for r in weather.weather_file_parts(spark.createDataFrame(rows, WEATHER_RAW_SCHEMA)).collect()}
+    assert got == {"2019_03": (2019, 3, False), "c_2019_03": (2019, 3, True), "03": (None, None, False)}
+
+
 def test_period_ends(spark):
     df = spark.createDataFrame([(dt.datetime(2019, 12, 31, 23),), (dt.datetime(2020, 1, 1),),
                                 (dt.datetime(2015, 1, 1),), (dt.datetime(2014, 12, 31, 23),)], "t timestamp")

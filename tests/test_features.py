@@ -30,6 +30,17 @@ def test_station_feature_table_keeps_energy_rows(spark, odd):
     assert all(r["n_expected"] - r["n_rows"] == r["n_missing_hours"] and r["n_columns"] == 16 for r in cov)
 
 
+def test_times_off_the_full_hour_match_no_hourly_values(spark, odd):
+    hour = jobs.prepare_energy(spark, odd).limit(1).cache()
+    energy = hour.union(hour.withColumn("timestamp", F.col("timestamp") + F.expr("interval 10 minutes")))
+    areas, pages = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("market_areas", "holiday_pages"))
+    table = features.build_feature_table(energy, jobs.regional_weather(spark, odd), jobs.build_sun_table(spark, odd),
+                                         areas, pages, jobs.prepare_holidays(spark, odd))
+    full, off = table.orderBy("timestamp").collect()
+    assert full.weekday is not None and off.load_mw == full.load_mw
+    assert [off[c] for c in features.FEATURE_TABLE_COLUMNS[-5:]] == [None] * 5
+
+
 def test_points_round_trip(spark, sf, feature_table, tmp_path):
     points = features.publish_points(feature_table)
     path = str(tmp_path / "points")
