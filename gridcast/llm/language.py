@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.folds import held_out
@@ -29,9 +29,17 @@ MAX_TEXTS_PER_LANGUAGE = 500
 UNDETERMINED = "und"
 WINDOW, HIDDEN = 32, 8
 STEPS, BATCH, LEARNING_RATE = 300, 256, 0.02
+#: Windows of random characters in each training step, besides the batch.
+FOREIGN = 32
 #: Windows read side by side when scoring; the arrays of one step then fit a core's cache.
 WIDTH = 1024
 
+#: A text of so many letters or more is long enough for a sure answer.
+SURE_LETTERS = 100
+#: Of each language, this share of the texts kept from training may score less than the limit; it is read from at most
+#: so many texts.
+UNSURE_SHARE, MAX_LIMIT_TEXTS = 0.002, 2000
+
 RESULT = "doc_id long, lang_pred string, score double"
 
 
@@ -100,7 +108,9 @@ def _gradients(model: LanguageModel, windows: np.ndarray, labels: np.ndarray, th
     hidden = model.recurrent.shape[2]
     states = model.states(windows, trace)
     slope = _softmax(model.output @ states + model.bias)
-    slope[:, labels, np.arange(len(labels))] -= 1
+    known = np.flatnonzero(labels >= 0)
+    slope[:, labels[known], known] -= 1
+    slope[:, :, labels < 0] -= 1 / len(model.languages)  # in no language: all are equally likely
     slope *= there[:, None, :] / there.sum()
     grads = [np.zeros_like(p) for p in model.parameters()]
     grads[2] += (slope @ states.transpose(0, 2, 1)).sum(axis=0)
@@ -127,10 +137,18 @@ def _gradients(model: LanguageModel, windows: np.ndarray, labels: np.ndarray, th
     return grads
 
 
+def _foreign_windows(rng: np.random.Generator, count: int) -> np.ndarray:
+    """Windows of random characters, each from one stretch of Unicode, so that unknown scripts get unsure answers."""
+    first = np.where(rng.random(count) < 0.5, rng.integers(0x250, 0x1000, count), rng.integers(0x1000, 0xD700, count))
+    codes = first[:, None] + rng.integers(0, 48, (count, WINDOW))
+    codes[rng.random(codes.shape) < 0.15] = 32
+    return np.stack([np.frombuffer("".join(map(chr, c)).encode()[:WINDOW], np.uint8) for c in codes], axis=1).astype(np.intp)
+
+
 def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
     """Train with Adam on random windows of the texts, all languages equally often."""
     languages = sorted(set(labels))
-    rng = np.random.Generator(np.random.PCG64(11))
+    rng, foreign = (np.random.Generator(np.random.PCG64(seed)) for seed in (11, 12))
 
     def start(*shape, scale):
         return (rng.standard_normal(shape) * scale).astype(np.float32)
@@ -149,7 +167,9 @@ def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
         place = begin + np.arange(WINDOW)[:, None]
         there = place < sizes[text]
         windows = np.where(there, data.data[np.minimum(data.offsets[text] + place, len(data.data) - 1)], 0).astype(np.intp)
-        y = np.array([members[k][0] for k in kind])
+        y = np.array([members[k][0] for k in kind] + [-1] * FOREIGN)
+        windows = np.concatenate((windows, _foreign_windows(foreign, FOREIGN)), axis=1)
+        there = np.concatenate((there, np.ones((WINDOW, FOREIGN), dtype=bool)), axis=1)
         rate = LEARNING_RATE * (1 - 0.9 * step / STEPS)
         for p, g, m, v in zip(model.parameters(), _gradients(model, windows, y, there.astype(np.float32)), first, second):
             m += 0.1 * (g - m)
@@ -158,15 +178,19 @@ def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
     return model
 
 
-def train(documents: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on a bounded sample of the texts that have a language."""
+def _labelled(documents: DataFrame, max_texts: int) -> tuple[DataFrame, int]:
+    """About ``max_texts`` texts of every language, chosen by a hash of their ids, and the number of languages."""
     known = documents.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
     picked = known.groupBy("lang").agg(F.count("*").alias("n")).select(
         F.col("lang").alias("known"), (F.lit(float(max_texts)) / F.col("n")).alias("share"))
-    # About max_texts per language pass the hash; the limit makes the bound exact.
     lot = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1e6
-    kept = known.join(picked, F.col("lang") == F.col("known")).filter(lot < F.col("share"))
-    languages = picked.count()
+    return known.join(picked, F.col("lang") == F.col("known")).filter(lot < F.col("share")), picked.count()
+
+
+def train(documents: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on a bounded sample of the texts that have a language."""
+    kept, languages = _labelled(documents, max_texts)
+    # About max_texts per language pass the hash; the limit makes the bound exact.
     sample = (kept.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max(1, 2 * max_texts * languages))
               .select("lang", F.substring("text", F.lit(1), F.lit(2**31 - 1)).alias("text")).toArrow())
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
@@ -220,9 +244,28 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")
 
 
-def drop_undetermined(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, with all their columns; ``lang`` is not changed."""
-    found = identify_language(documents.select(F.xxhash64("text").alias("doc_id"), "text"), model)
-    rejected = found.filter(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected")).distinct()
-    rows = documents.select(F.struct("*").alias("row"))
+def _letters() -> Column:
+    return F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\P{L}+", ""))
+
+
+def least_score(documents: DataFrame, model: LanguageModel) -> float:
+    """The score that nearly all long texts of every language reach, by labelled texts kept from training."""
+    sample, _ = _labelled(documents.filter(_letters() >= SURE_LETTERS), MAX_LIMIT_TEXTS)
+    # The language's number stands in for the id, to tell the scores of each language apart.
+    scores = identify_language(sample.select(F.xxhash64("lang").alias("doc_id"), "text"), model)
+    limits = scores.groupBy("doc_id").agg(F.percentile_approx("score", F.lit(UNSURE_SHARE), F.lit(10_000)).alias("limit"))
+    return limits.agg(F.min("limit")).first()[0] or 0.0
+
+
+def drop_undetermined(documents: DataFrame, model: LanguageModel, limit: float) -> DataFrame:
+    """The documents whose language can be told, with all their columns; ``lang`` is not changed.
+
+    Texts without letters are dropped, and long ones that score less than ``limit``. Short texts stay, as their score
+    says little.
+    """
+    kept = documents.filter(_letters() > 0)
+    sure = kept.filter(_letters() >= SURE_LETTERS).select(F.xxhash64("text").alias("doc_id"), "text")
+    unsure = identify_language(sure, model).filter(F.col("score") < limit)
+    rejected = unsure.select(F.col("doc_id").alias("rejected")).distinct()
+    rows = kept.select(F.struct("*").alias("row"))
     return rows.join(rejected, F.xxhash64("row.text") == F.col("rejected"), "left_anti").select("row.*")

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from gridcast.llm import language
 from gridcast.llm.language import identify_language, train
 
@@ -52,3 +53,18 @@ def test_gradients_match_differences():
         less = loss()
         p[place] = kept
         assert abs((more - less) / 2e-5 - gradients[k][place]) < 1e-7
+
+
+def test_stage_drops_long_texts_in_no_learned_language(spark):
+    rng = random.Random(6)
+    rows = [(i, lang, text(lang, rng, 60)) for i, lang in enumerate(["aa", "bb", "cc"] * 200)]
+    # Made-up garbled texts: random letters in no language.
+    garbled = [(1000 + i, None, "".join(rng.choices("абвгдежзиклмнопрст  ", k=400))) for i in range(20)]
+    short = [(2000, None, "абв"), (2001, "aa", "ka"), (2002, None, "12 %%"), (2003, None, None)]
+    docs = spark.createDataFrame(rows + garbled + short, "doc_id long, lang string, text string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    ids = {r.doc_id for r in kept.collect()}
+    assert len(ids & set(range(600))) >= 594
+    assert len(ids & set(range(1000, 1020))) <= 2
+    assert ids & set(range(2000, 2004)) == {2000, 2001}
