@@ -264,6 +264,8 @@ def drop_undetermined(documents: DataFrame, model: LanguageModel, limit: float)
     says little.
     """
     kept = documents.filter(_letters() > 0)
+    if not model.languages:  # without labelled texts no score can tell anything
+        return kept
     sure = kept.filter(_letters() >= SURE_LETTERS).select(F.xxhash64("text").alias("doc_id"), "text")
     unsure = identify_language(sure, model).filter(F.col("score") < limit)
     rejected = unsure.select(F.col("doc_id").alias("rejected")).distinct()

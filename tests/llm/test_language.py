@@ -68,3 +68,10 @@ def test_stage_drops_long_texts_in_no_learned_language(spark):
     assert len(ids & set(range(600))) >= 594
     assert len(ids & set(range(1000, 1020))) <= 2
     assert ids & set(range(2000, 2004)) == {2000, 2001}
+
+
+def test_stage_keeps_texts_of_an_unlabelled_corpus(spark):
+    rng = random.Random(7)
+    rows = [(i, None, text("aa", rng, 60)) for i in range(20)] + [(20, None, "12 %%"), (21, None, None), (22, None, "ka")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {*range(20), 22}
