@@ -22,9 +22,12 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,19 +56,45 @@ DOCUMENTS = "doc_id long, start long, ids binary"
 
 
 class WordEncoder:
-    """Ids of texts, word by word, for tokenizers that drop white space and join nothing across it."""
+    """Ids of texts, word by word, for tokenizers that ignore case and join nothing across white space or between letters
+    and other characters (contractions and special strings apart)."""
+
+    #: Words of Latin characters that change in no way but case, and their runs of letters and of others.
+    plain = regex.compile(r"[!-&(-;=-\u012f\u0131-\u024f]+")
+    runs = regex.compile(r"\p{L}+|\P{L}+")
 
     def __init__(self, definition: str, id_type: str):
         self.tokenizer, self.id_type, self.known = Tokenizer.from_str(definition), id_type, {"": b""}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that weren't seen before, each run in them once."""
+        parts = [self.runs.findall(word.lower()) if self.plain.fullmatch(word) else [word] for word in words]
+        new = list({part for own in parts for part in own} - self.known.keys())
+        ids = [code.ids for code in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        data, ends = np.array(list(chain.from_iterable(ids)), dtype=self.id_type), np.cumsum([len(own) for own in ids])
+        data, ends = data.tobytes(), (ends * data.itemsize).tolist()
+        self.known.update(zip(new, (data[start:end] for start, end in zip([0, *ends], ends))))
+        for word, own in zip(words, parts):
+            self.known[word] = b"".join(map(self.known.__getitem__, own))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's end."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = list(set().union(*words) - self.known.keys())
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, dtype=self.id_type).tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = list(map(self.known.get, distinct))
+        new = [i for i, code in enumerate(codes) if code is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            codes[i] = self.known[distinct[i]]
+        sizes = np.fromiter(map(len, codes), dtype=np.int64, count=len(codes)) // np.dtype(self.id_type).itemsize
+        ids, firsts, index = np.frombuffer(b"".join(codes), self.id_type), np.cumsum(sizes) - sizes, np.asarray(found.indices)
+        ends = np.cumsum(sizes[index])
+        taken = np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[index] - ends + sizes[index], sizes[index])
+        last_words = np.cumsum(np.asarray(pc.list_value_length(words)))
+        return ids[taken], np.concatenate(([0], ends))[last_words]
 
 
 class TextEncoder:
@@ -74,9 +103,9 @@ class TextEncoder:
     def __init__(self, definition: str, id_type: str):
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(code.ids, dtype=self.id_type).tobytes() for code in codes]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [code.ids for code in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(ids)), dtype=self.id_type), np.cumsum([len(own) for own in ids])
 
 
 @lru_cache(maxsize=2)
@@ -92,10 +121,13 @@ def encoded_documents(docs: DataFrame, tokenizer: Tokenizer, id_type: str, end_i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
-        encoder, end = _encoder(kind, definition, id_type), np.array(end_id, dtype=id_type).tobytes()
+        encoder = _encoder(kind, definition, id_type)
         for chunk in text_chunks(batches, chunk_bytes=4_000_000):
-            ids = encoder.encode([text or "" for text in chunk["text"].to_pylist()])
-            yield pa.record_batch([chunk["doc_id"], pa.array([i + end for i in ids], pa.binary())], ["doc_id", "ids"])
+            ids, ends = encoder.encode(pc.fill_null(chunk["text"], ""))
+            ids = np.insert(ids, ends, end_id)
+            offsets = np.concatenate(([0], ends + np.arange(1, len(ends) + 1))) * ids.itemsize
+            column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+            yield pa.record_batch([chunk["doc_id"], column.cast(pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids binary")
@@ -167,7 +199,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                       file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Encode all texts into files of about ``file_tokens`` ids below ``folder``, and return their manifest.
 
-    ``by_word``: the tokenizer drops white space and joins nothing across it, so each word needs encoding only once.
+    ``by_word``: the tokenizer is of the kind that ``WordEncoder`` describes, so each word needs encoding only once.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     size = max(end_id, *tokenizer.get_vocab(with_added_tokens=True).values()) + 1
