@@ -8,7 +8,7 @@ day-length features need. Angles are in degrees, longitude is positive east.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard altitude of the sun's centre at sunrise and sunset: refraction plus
@@ -24,44 +24,56 @@ def _cos(deg: Column) -> Column:
     return F.cos(F.radians(deg))
 
 
-def _event(days: Column, lat: Column, lon: Column, direction: int, at: Column) -> Column:
-    """Time of sunrise (-1) or sunset (1) if the sun kept its position of ``at`` (all in minutes after 00:00 UTC),
-    and the cosine of the hour angle, which lies outside -1..1 when there is no event."""
-    n = days - 0.5 + at / 1440.0
-    mean_lon = F.pmod(280.460 + 0.9856474 * n, F.lit(360.0))
-    anomaly = F.pmod(357.528 + 0.9856003 * n, F.lit(360.0))
-    ecl_lon = mean_lon + 1.915 * _sin(anomaly) + 0.020 * _sin(2 * anomaly)
-    obliquity = 23.439 - 0.0000004 * n
-    decl = F.degrees(F.asin(_sin(obliquity) * _sin(ecl_lon)))
-    right_asc = F.degrees(F.atan2(_cos(obliquity) * _sin(ecl_lon), _cos(ecl_lon)))
-    eq_time = 4.0 * (F.pmod(mean_lon - right_asc + 180.0, F.lit(360.0)) - 180.0)
-    cos_h = (_sin(F.lit(SUN_ALTITUDE_DEG)) - _sin(lat) * _sin(decl)) / (_cos(lat) * _cos(decl))
-    hour_angle = F.degrees(F.acos(F.greatest(F.least(cos_h, F.lit(1.0)), F.lit(-1.0))))
-    return F.struct((720.0 - 4.0 * (lon - direction * hour_angle) - eq_time).alias("minutes"), cos_h.alias("cos_h"))
-
-
-def sun_events_minutes(date_col, lat_col, lon_col) -> tuple[Column, Column]:
-    """Sunrise and sunset of a calendar date, in minutes after 00:00 UTC of that date.
-
-    The first estimate uses the solar position at local noon; each further one
-    uses the position at the estimate before it. Both are null when the sun does
-    not reach the standard altitude that day.
-    """
-    date_col, lat, lon = (F.col(c) if isinstance(c, str) else c for c in (date_col, lat_col, lon_col))
-    days = F.datediff(date_col, F.lit("2000-01-01").cast("date")).cast("double")
-    noon = F.struct((720.0 - 4.0 * lon).alias("minutes"), F.lit(0.0).alias("cos_h"))
-
-    def solved(direction: int) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.lit(4)), noon,
-                           lambda last, _: _event(days, lat, lon, direction, last["minutes"]),
-                           lambda last: F.when(F.abs(last["cos_h"]) <= 1.0, last["minutes"]))
+def _events_at(df: DataFrame, lat: Column, lon: Column, sides: dict[str, int]) -> DataFrame:
+    """Move each side's estimate ``_<side>`` to where the event would be if the sun kept its position of that time.
 
-    return solved(-1), solved(1)
+    ``sides`` names the directions: -1 for sunrise, 1 for sunset. The sun's coordinates get columns of their own, as
+    each is used several times by the next ones.
+    """
+    def staged(df: DataFrame, columns) -> DataFrame:
+        return df.withColumns({f"_{name}_{side}": c for side in sides for name, c in columns(side).items()})
+
+    def longitude(side: str) -> dict[str, Column]:
+        n = F.col("_days") - 0.5 + F.col(f"_{side}") / 1440.0
+        anomaly = 357.528 + 0.9856003 * n
+        mean = 280.460 + 0.9856474 * n
+        return {"mean": mean, "ecliptic": mean + 1.915 * _sin(anomaly) + 0.020 * _sin(2 * anomaly),
+                "obliquity": 23.439 - 0.0000004 * n}
+
+    def position(side: str) -> dict[str, Column]:
+        mean, ecliptic, obliquity = (F.col(f"_{c}_{side}") for c in ("mean", "ecliptic", "obliquity"))
+        right_ascension = F.degrees(F.atan2(_cos(obliquity) * _sin(ecliptic), _cos(ecliptic)))
+        return {"declination": F.asin(_sin(obliquity) * _sin(ecliptic)),
+                "clock": 4.0 * (F.pmod(mean - right_ascension + 180.0, F.lit(360.0)) - 180.0)}
+
+    def hour_angle(side: str) -> dict[str, Column]:
+        declination = F.col(f"_declination_{side}")
+        return {"cos": (_sin(F.lit(SUN_ALTITUDE_DEG)) - _sin(lat) * F.sin(declination)) / (_cos(lat) * F.cos(declination))}
+
+    for columns in (longitude, position, hour_angle):
+        df = staged(df, columns)
+    angles = {side: F.degrees(F.acos(F.greatest(F.least(F.col(f"_cos_{side}"), F.lit(1.0)), F.lit(-1.0)))) for side in sides}
+    return df.withColumns({f"_{side}": 720.0 - 4.0 * (lon - direction * angles[side]) - F.col(f"_clock_{side}")
+                           for side, direction in sides.items()})
+
+
+def with_sun_events(df: DataFrame, date: str, lat: str, lon: str, steps: int = 2) -> DataFrame:
+    """Add ``sunrise_utc`` and ``sunset_utc`` of a calendar date and place.
+
+    The first estimate uses the sun's position at local noon; each further one uses the position at the estimate before
+    it. Two steps come within ten seconds up to the polar circles. Both are null when the sun does not reach the standard altitude that day.
+    """
+    names, sides = df.columns, {"sunrise": -1, "sunset": 1}
+    days = F.datediff(date, F.lit("2000-01-01").cast("date")).cast("double")
+    noon = 720.0 - 4.0 * F.col(lon)
+    df = df.withColumns({"_days": days, **{f"_{side}": noon for side in sides}})
+    for _ in range(steps):
+        df = _events_at(df, F.col(lat), F.col(lon), sides)
+    return df.select(*names, *[minutes_to_instant(date, F.when(F.abs(f"_cos_{side}") <= 1.0, F.col(f"_{side}"))).alias(f"{side}_utc")
+                               for side in sides])
 
 
 def minutes_to_instant(date_col, minutes: Column) -> Column:
     """The instant ``minutes`` after 00:00 UTC of a date (second precision)."""
     date_col = F.col(date_col) if isinstance(date_col, str) else date_col
-    midnight = F.unix_timestamp(F.to_timestamp(F.concat(date_col.cast("string"), F.lit(" 00:00:00Z")),
-                                               "yyyy-MM-dd HH:mm:ssX"))
-    return F.timestamp_seconds(midnight + F.round(minutes * 60.0).cast("long"))
+    return F.timestamp_seconds(F.unix_date(date_col).cast("long") * 86400 + F.round(minutes * 60.0).cast("long"))

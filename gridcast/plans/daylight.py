@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.solar import minutes_to_instant, sun_events_minutes
+from gridcast.functions.solar import with_sun_events
 from gridcast.functions.times import format_hms, local_wall_clock, seconds_of_day, utc_date
 from gridcast.operators.clean import assert_complete
+from gridcast.session import scratch_dir
 
 PLACES_JSON_SCHEMA = "map<string, struct<latitude: double, longitude: double>>"
 DATE_START, DATE_END = "2015-01-01", "2019-12-31"
@@ -43,10 +44,10 @@ def hours_of_day(df: DataFrame, date_col: str = "date") -> DataFrame:
 def station_sun_times(places: DataFrame, start: str = DATE_START, end: str = DATE_END) -> DataFrame:
     """Sunrise and sunset instants per geocoded station and date; null where the sun does not cross."""
     located = places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    days = date_spine(located, start, end)
-    rise, set_ = sun_events_minutes(F.col("date"), F.col("latitude"), F.col("longitude"))
-    return days.select("area", "station", "date", minutes_to_instant(F.col("date"), rise).alias("sunrise_utc"),
-                       minutes_to_instant(F.col("date"), set_).alias("sunset_utc"))
+    # Few stations make many dates: spread the stations before they are repeated.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = date_spine(located.repartition(tasks), start, end)
+    return with_sun_events(days, "date", "latitude", "longitude").select("area", "station", "date", "sunrise_utc", "sunset_utc")
 
 
 def build_sun_table(sun_times: DataFrame, areas: DataFrame) -> DataFrame:
@@ -141,30 +142,13 @@ def build_daylight_local(sun: DataFrame, areas: DataFrame, start: str = DATE_STA
                          check: bool = True) -> DataFrame:
     """Hourly daylight features on the local date of each area, respecting summer time.
 
-    Fails with five sample rows if any area's values cannot be filled.
+    The filled daily table is stored first, as the check and the hours both read it. Fails with five sample rows if any
+    area's values cannot be filled.
     """
-    zones = areas.select("area", "time_zone")
-    filled = filled_local_sun(sun, areas, start, end)
-    hours = hours_of_day(date_spine(sun.select("area").distinct().join(zones, "area").select("area"), start, end))
-    out = add_local_daylight(hours.select("area", "timestamp"), filled, areas).select(
-        "area", "timestamp", *LOCAL_DAYLIGHT_COLUMNS)
-    if check and unfillable_areas(sun, zones, start, end).limit(1).count() > 0:
-        assert_complete(out, ["sunrise_avg_seconds", "sunset_avg_seconds"], "local daylight table")
-    return out
-
-
-def unfillable_areas(sun: DataFrame, zones: DataFrame, start: str = DATE_START, end: str = DATE_END) -> DataFrame:
-    """Areas whose sun table has no known sunrise or no known sunset on any local date the hours cover.
-
-    Forward and backward filling leaves a gap exactly in these areas, so
-    checking the small daily table decides whether the hourly table is
-    complete without computing it twice.
-    """
-    first = F.to_timestamp(F.lit(f"{start} 00:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
-    last = F.to_timestamp(F.lit(f"{end} 23:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
-    tz = F.col("time_zone")
-    in_range = F.col("date").between(F.to_date(local_wall_clock(first, tz)), F.to_date(local_wall_clock(last, tz)))
-    per_area = sun.join(zones, "area").groupBy("area").agg(
-        F.count_if(in_range & F.col("sunrise_avg_seconds").isNotNull()).alias("_rise"),
-        F.count_if(in_range & F.col("sunset_avg_seconds").isNotNull()).alias("_set"))
-    return per_area.filter((F.col("_rise") == 0) | (F.col("_set") == 0)).select("area")
+    path = scratch_dir(sun.sparkSession, "daily-sun")
+    filled_local_sun(sun, areas, start, end).write.parquet(path)
+    filled = sun.sparkSession.read.parquet(path)
+    if check:  # filling leaves a gap on all dates of an area or on none, so the daily table decides
+        assert_complete(filled, ["sunrise_avg_seconds", "sunset_avg_seconds"], "local daylight table")
+    hours = hours_of_day(date_spine(filled.select("area").distinct(), start, end)).select("area", "timestamp")
+    return add_local_daylight(hours, filled, areas).select("area", "timestamp", *LOCAL_DAYLIGHT_COLUMNS)
