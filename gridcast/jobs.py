@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.functions.boosted_trees import TreeParams
-from gridcast.plans import (day_lengths, daylight, energy, features, forecast, holidays, payloads,
-                            weather)
+from gridcast.plans import (day_lengths, daylight, energy, features, forecast, holidays, load_analysis,
+                            payloads, weather)
 from gridcast.session import use_utc
 from gridcast.sources.tables import Tables
 
@@ -266,6 +266,18 @@ def feature_table_coverage(spark, root) -> DataFrame:
     return features.table_coverage(build_station_feature_table(spark, root))
 
 
+def load_driver_effects(spark, root) -> DataFrame:
+    return load_analysis.load_driver_effects(build_feature_table(spark, root))
+
+
+def unusual_load_hours(spark, root) -> DataFrame:
+    return load_analysis.unusual_load_hours(prepare_energy(spark, root))
+
+
+def monthly_energy_balance(spark, root) -> DataFrame:
+    return load_analysis.monthly_energy_balance(prepare_energy(spark, root), _t(spark, root).market_areas)
+
+
 # Payloads and request planning ---------------------------------------------------------------
 
 def ingest_weather_payloads(spark, root) -> DataFrame:
