@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.functions.boosted_trees import TreeParams
 from gridcast.plans import (day_lengths, daylight, energy, features, forecast, holidays, load_analysis,
-                            payloads, weather)
+                            next_day, payloads, tuning, weather)
 from gridcast.session import use_utc
 from gridcast.sources.tables import Tables
 
@@ -347,6 +347,29 @@ def cleaning_audit(spark, root) -> DataFrame:
     return forecast.cleaning_audit(_model_rows(spark, root), cols)
 
 
+def tune_load_forecaster(spark, root) -> DataFrame:
+    features = forecast.FEATURE_SETS["all_lags"]
+    rows = forecast.clean_model_rows(_model_rows(spark, root), features + [forecast.LABEL])
+    return tuning.tune_forecasters(rows, features)
+
+
+def _known_in_advance(spark, root, hours: DataFrame) -> DataFrame:
+    """Next-day features of the given hours, which may lie up to a day after the period."""
+    t = _t(spark, root)
+    sun = daylight.build_sun_table(daylight.station_sun_times(publish_places(spark, root), end="2020-01-01"), t.market_areas)
+    return next_day.known_in_advance(hours, sun, t.market_areas, t.holiday_pages, prepare_holidays(spark, root))
+
+
+def forecast_next_day(spark, root) -> DataFrame:
+    hours = next_day.with_next_day(prepare_energy(spark, root))
+    return next_day.forecast_next_day(_known_in_advance(spark, root, hours))
+
+
+def backtest_next_day_forecast(spark, root) -> DataFrame:
+    hours = energy.with_provider_forecast(_t(spark, root).energy_raw)
+    return next_day.backtest_next_day(_known_in_advance(spark, root, hours))
+
+
 def forecast_load_per_station(spark, root) -> DataFrame:
     return forecast.metrics(fitted_station_forecasters(spark, root)).drop("feature_set")
 

@@ -97,20 +97,22 @@ def energy_correlation_matrix(raw: DataFrame) -> DataFrame:
     return wide.select("area", F.inline(correlation_matrix_rows(ENERGY_MEASURES)))
 
 
+def with_provider_forecast(raw: DataFrame) -> DataFrame:
+    """Load of each clean energy hour with the grid operator's forecast from the same line."""
+    actual, forecast = "load_actual_entsoe_transparency", "load_forecast_entsoe_transparency"
+    kept = first_per_key(parsed_energy_lines(raw, extra=(forecast,)), ["area", "timestamp"], ["line_no"], [actual, forecast])
+    return kept.select("area", "timestamp", F.col(actual).alias("load_mw"), F.col(forecast).alias("provider_mw"))
+
+
 def score_provider_forecast(raw: DataFrame, test_start: str = TEST_START,
                             test_end: str = "2020-01-01T00:00:00Z") -> DataFrame:
     """MAE, RMSE and relative MAE of the grid operator's forecast in the test year, per area."""
-    forecast_col = "load_forecast_entsoe_transparency"
-    lines = parsed_energy_lines(raw, extra=(forecast_col,))
-    kept = first_per_key(lines, ["area", "timestamp"], ["line_no"],
-                         ["load_actual_entsoe_transparency", forecast_col])
-    pairs = kept.filter((F.col("timestamp") >= utc_instant(test_start))
-                        & (F.col("timestamp") < utc_instant(test_end))
-                        & is_finite("load_actual_entsoe_transparency") & is_finite(forecast_col))
-    err = F.col(forecast_col) - F.col("load_actual_entsoe_transparency")
+    pairs = with_provider_forecast(raw).filter(
+        (F.col("timestamp") >= utc_instant(test_start)) & (F.col("timestamp") < utc_instant(test_end))
+        & is_finite("load_mw") & is_finite("provider_mw"))
+    err = F.col("provider_mw") - F.col("load_mw")
     scored = pairs.groupBy("area").agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"),
-                                       F.sqrt(F.avg(err * err)).alias("rmse"),
-                                       F.avg("load_actual_entsoe_transparency").alias("_mean_actual"))
+                                       F.sqrt(F.avg(err * err)).alias("rmse"), F.avg("load_mw").alias("_mean_actual"))
     return scored.select("area", F.col("n").cast("long"), "mae", "rmse",
                          F.when(F.col("_mean_actual") != 0,
                                 F.col("mae") / F.col("_mean_actual")).alias("rel_mae"))

@@ -27,11 +27,11 @@ POINTS_MEASUREMENT = "features_hourly"
 LAG_HOURS = (1, 24, 168)
 
 
-def _with_country(df: DataFrame, areas: DataFrame) -> DataFrame:
+def with_country(df: DataFrame, areas: DataFrame) -> DataFrame:
     return df.join(areas.select("area", F.col("country").alias("_country")), "area", "left")
 
 
-def _matched_on_full_hours(df: DataFrame, columns: list[str]) -> DataFrame:
+def matched_on_full_hours(df: DataFrame, columns: list[str]) -> DataFrame:
     """The table, with its daylight and calendar columns: these are hourly, so other times have no match and get nulls."""
     full_hour = F.unix_micros("timestamp") % 3_600_000_000 == 0
     hourly = columns[columns.index("daylight_hours"):]
@@ -43,8 +43,8 @@ def build_feature_table(energy: DataFrame, regional: DataFrame, sun: DataFrame,
     """One row per clean energy hour with regional weather, day length and calendar flags."""
     df = energy.join(regional, ["area", "timestamp"], "left")
     df = add_daylight_by_utc_date(df, sun)
-    df = calendar_flags(_with_country(df, areas), "_country", pages, holidays)
-    return _matched_on_full_hours(df, FEATURE_TABLE_COLUMNS)
+    df = calendar_flags(with_country(df, areas), "_country", pages, holidays)
+    return matched_on_full_hours(df, FEATURE_TABLE_COLUMNS)
 
 
 def build_station_feature_table(energy: DataFrame, station_temps: DataFrame, sun: DataFrame,
@@ -59,8 +59,8 @@ def build_station_feature_table(energy: DataFrame, station_temps: DataFrame, sun
     df = energy.join(station_temps, ["area", "timestamp"], "left")
     df = add_local_daylight(df, filled_local_sun(sun, areas), areas).drop("sunrise_avg_seconds",
                                                                           "sunset_avg_seconds")
-    df = calendar_flags(_with_country(df, areas), "_country", pages, holidays)
-    return _matched_on_full_hours(df, STATION_TABLE_COLUMNS)
+    df = calendar_flags(with_country(df, areas), "_country", pages, holidays)
+    return matched_on_full_hours(df, STATION_TABLE_COLUMNS)
 
 
 def table_coverage(table: DataFrame) -> DataFrame:
