@@ -21,6 +21,7 @@ from gridcast.sources import sinks
 OUTPUTS = {
     "prepare_energy": [("parquet", None), ("csv", None)],
     "prepare_station_weather": [("parquet", ["city"])],
+    "merge_weather_sources": [("parquet", ["city"])],
     "regional_weather": [("csv", None)],
     "build_calendar": [("csv", None)],
     "prepare_holidays": [("csv", None)],
@@ -50,8 +51,10 @@ def run(name: str, root: str, output: str, strict: bool = False, station_files:
     if name == "ingest_weather_payloads":
         rows = jobs.ingest_weather_payloads(spark, root)
         payloads.write_monthly_station_csv(rows, output).write.format("noop").mode("overwrite").save()
+    if name in ("ingest_weather_payloads", "merge_weather_sources"):
         bad = payloads.unusable_payloads(jobs._t(spark, root).weather_payloads).first()
         print(f"unusable payload bodies: {bad.n_unusable}")
+    if name == "ingest_weather_payloads":
         return
     if name == "compare_feature_sets":
         sinks.write_parquet(jobs.compare_with_provider(spark, root), output)

@@ -87,6 +87,11 @@ def prepare_station_weather(spark, root) -> DataFrame:
     return weather.prepare_station_weather(_t(spark, root).weather_raw)
 
 
+def merge_weather_sources(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return weather.merge_weather_sources(t.weather_raw, payloads.payload_elements(t.weather_payloads))
+
+
 def regional_weather(spark, root) -> DataFrame:
     return weather.regional_weather(prepare_station_weather(spark, root), _t(spark, root).market_areas)
 
@@ -288,6 +293,10 @@ def weather_chunk_plan(spark, root) -> DataFrame:
     return payloads.weather_chunk_plan(_t(spark, root).market_areas)
 
 
+def weather_backfill_plan(spark, root) -> DataFrame:
+    return payloads.weather_backfill_plan(weather_chunk_plan(spark, root), merge_weather_sources(spark, root))
+
+
 # Forecasting ---------------------------------------------------------------------------------
 
 def _model_rows(spark, root) -> DataFrame:

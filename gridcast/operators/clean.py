@@ -65,9 +65,3 @@ def assert_complete(df: DataFrame, cols: list[str], what: str, sample: int = 5)
         rows = "\n".join(str(r.asDict()) for r in bad)
         raise ValueError(f"{what}: values still missing after filling, for example:\n{rows}")
     return df
-
-
-def unpivot_long(df: DataFrame, ids: list[str], columns: list[str], name_col: str,
-                 value_col: str) -> DataFrame:
-    """Wide columns to (``name_col``, ``value_col``) rows; nulls are kept."""
-    return df.unpivot(ids, columns, name_col, value_col)

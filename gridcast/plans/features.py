@@ -143,10 +143,6 @@ def write_points(points: DataFrame, path: str, mode: str = "overwrite") -> None:
      .partitionBy("_measurement", "_month").parquet(path))
 
 
-def read_stored_points(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_points_window(points: DataFrame, measurement: str = POINTS_MEASUREMENT,
                        start: str = "2015-01-01T00:00:00Z", stop: str = "2020-01-01T00:00:00Z",
                        fields: list[str] = FEATURE_VALUE_COLUMNS) -> DataFrame:

@@ -6,7 +6,7 @@ error, so only reports that do not use them are stated here.
 
 from gridcast.plans.energy_sql import PREPARE_ENERGY_SQL
 from gridcast.plans.holidays_sql import PREPARE_HOLIDAYS_SQL
-from gridcast.plans.weather_sql import REGIONAL_WEATHER_SQL
+from gridcast.plans.weather_sql import MERGE_WEATHER_SOURCES_SQL, REGIONAL_WEATHER_SQL
 
 LOAD_WEATHER_CALENDAR_SQL = f"""
 WITH e AS ({PREPARE_ENERGY_SQL}), r AS ({REGIONAL_WEATHER_SQL}),
@@ -55,6 +55,15 @@ SELECT station, (m + INTERVAL (30 * i) DAY)::DATE AS chunk_start,
 FROM p
 """
 
+WEATHER_BACKFILL_PLAN_SQL = f"""
+WITH plan AS ({WEATHER_CHUNK_PLAN_SQL}), panel AS ({MERGE_WEATHER_SOURCES_SQL}),
+found AS (SELECT station, chunk_start, count(timestamp) AS n FROM plan LEFT JOIN panel ON city = station
+            AND timestamp >= chunk_start AND timestamp < chunk_end + INTERVAL 1 DAY AND epoch_us(timestamp) % 3600000000 = 0
+          GROUP BY station, chunk_start)
+SELECT station, chunk_start, chunk_end, 24 * (chunk_end - chunk_start + 1) AS n_expected, 24 * (chunk_end - chunk_start + 1) - n AS n_missing
+FROM plan JOIN found USING (station, chunk_start) WHERE n < 24 * (chunk_end - chunk_start + 1)
+"""
+
 FEATURE_TABLE_COVERAGE_SQL = f"""
 SELECT area, count(*) AS n_rows, min(timestamp) AS first_time, max(timestamp) AS last_time,
        CAST((epoch(max(timestamp)) - epoch(min(timestamp))) / 3600 AS BIGINT) + 1 AS n_expected,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.times import parse_naive_utc
+from gridcast.functions.times import parse_naive_utc, utc_date
 from gridcast.functions.values import station_key
 from gridcast.sources.tables import WEATHER_MEASURES
 
@@ -16,10 +16,15 @@ PAYLOAD_SCHEMA = ("struct<data: array<struct<time: string, "
 MAX_WINDOW_DAYS = 30
 
 
+def payload_elements(payloads: DataFrame) -> DataFrame:
+    """Every element of each response's data array with its city, window and ``place`` in the array."""
+    parsed = payloads.select("city", "chunk_start", F.from_json("body", PAYLOAD_SCHEMA).alias("_p"))
+    return parsed.select("city", "chunk_start", F.posexplode("_p.data").alias("place", "_e")).select("city", "chunk_start", "place", "_e.*")
+
+
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """One row per element of each response's data array; unusable bodies give no rows."""
-    parsed = payloads.select("city", F.from_json("body", PAYLOAD_SCHEMA).alias("_p"))
-    rows = parsed.select("city", F.inline(F.col("_p.data")))
+    rows = payload_elements(payloads)
     t = parse_naive_utc("time")
     return rows.select("city", "time", F.year(t).alias("year"), F.month(t).alias("month"),
                        *[F.col(m).cast("double") for m in WEATHER_MEASURES])
@@ -64,6 +69,31 @@ def write_monthly_station_csv(rows: DataFrame, root: str) -> DataFrame:
             .applyInPandas(write_group, "city string, year int, month int, n_rows long, path string"))
 
 
+def _window_start(date: Column, max_days: int) -> Column:
+    """First day of the request window that holds a date: the month's start or a multiple of ``max_days`` after it."""
+    return F.date_add(F.trunc(date, "MM"), (F.floor((F.dayofmonth(date) - 1) / max_days) * max_days).cast("int"))
+
+
+def weather_backfill_plan(windows: DataFrame, panel: DataFrame, max_days: int = MAX_WINDOW_DAYS) -> DataFrame:
+    """The request windows of ``weather_chunk_plan`` whose station lacks full UTC hours in the panel.
+
+    Each reading belongs to the one window that starts on a day its date determines, so readings are counted by window
+    and matched by equality, without comparing ranges.
+    """
+    full = F.unix_micros("timestamp") % 3_600_000_000 == 0
+    hours = panel.filter(full).select(F.col("city").alias("station"), utc_date("timestamp").alias("date"))
+    present = hours.groupBy("station", "date").agg(F.count(F.lit(1)).alias("n"))
+    present = present.withColumn("chunk_start", _window_start(F.col("date"), max_days))
+    # A plan may end within a window of its month; days after it don't count.
+    found = (windows.join(present, ["station", "chunk_start"]).filter(F.col("date") <= F.col("chunk_end"))
+             .groupBy("station", "chunk_start").agg(F.sum("n").alias("n_present")))
+    n_expected = (F.datediff("chunk_end", "chunk_start") + 1).cast("long") * 24
+    plan = windows.join(found, ["station", "chunk_start"], "left").select(
+        "station", "chunk_start", "chunk_end", n_expected.alias("n_expected"),
+        (n_expected - F.coalesce("n_present", F.lit(0))).alias("n_missing"))
+    return plan.filter("n_missing > 0")
+
+
 def weather_chunk_plan(areas: DataFrame, start: str = "2015-01-01", end: str = "2019-12-31",
                        max_days: int = MAX_WINDOW_DAYS) -> DataFrame:
     """Request windows per station: each month from start's to end's cut into pieces of at most ``max_days``.

@@ -51,6 +51,26 @@ def prepare_station_weather(raw: DataFrame, start: str = PERIOD_START, end: str
     return first_per_key(lines, ["city", "timestamp"], ["source_file", "line_no"], PANEL_MEASURES)
 
 
+def merge_weather_sources(raw: DataFrame, elements: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """The panel of ``prepare_station_weather``, filled up with rows of stored weather-service responses.
+
+    ``elements`` are those of ``payload_elements``. File lines come before responses; among responses the earliest
+    window counts, then the city's name as written and the place in the response. All compete in one aggregate, which
+    keeps a single row per station and time in each input partition.
+    """
+    require_columns(raw, WEATHER_REQUIRED, "weather_raw")
+    measures = [nan_to_null(src).alias(dst) for src, dst in PANEL_RENAMES.items()]
+    files = raw.select(folder_of("source_file").alias("city"), F.lit("file").alias("source"), F.col("source_file").alias("_1"),
+                       F.lit("").alias("_2"), F.col("line_no").cast("long").alias("_3"), "time", *measures)
+    responses = elements.select(F.lower("city").alias("city"), F.lit("response").alias("source"), F.col("chunk_start").alias("_1"),
+                                F.col("city").alias("_2"), F.col("place").cast("long").alias("_3"), "time", *measures)
+    rows = files.unionByName(responses).withColumn("timestamp", parse_utc("time", colon_offsets=True))
+    rows = rows.filter(F.col("timestamp").isNotNull() & in_period("timestamp", start, end))
+    # 'file' sorts before 'response'.
+    kept = first_per_key(rows.withColumn("_0", F.col("source")), ["city", "timestamp"], ["_0", "_1", "_2", "_3"], [*PANEL_MEASURES, "source"])
+    return kept.select("city", "timestamp", *PANEL_MEASURES, "source")
+
+
 def area_stations(areas: DataFrame) -> DataFrame:
     """(area, station) membership from the market areas' station lists, keys trimmed and lower-cased."""
     return (areas.select("area", F.explode("stations").alias("station"))

@@ -163,3 +163,22 @@ missing AS (SELECT c.city, h.h FROM cities c CROSS JOIN hours h
 runs AS (SELECT city, h, epoch(h) / 3600 - row_number() OVER (PARTITION BY city ORDER BY h) AS grp FROM missing)
 SELECT city, min(h) AS gap_start, count(*) AS gap_hours FROM runs GROUP BY city, grp
 """
+
+_RESPONSE_ROWS = f"""
+SELECT lower(city) AS city, 'response' AS source, chunk_start AS a, city AS b, place AS c, {parse_utc_sql('e.time')} AS ts,
+       e.temp AS temp_c, e.prcp AS precip_mm, e.rhum AS humidity_pct, e.wspd AS wind_speed_kmh, e.pres AS pressure_hpa
+FROM (SELECT city, chunk_start, unnest(d) AS e, generate_subscripts(d, 1) AS place FROM (
+        SELECT city, chunk_start, TRY_CAST(json_extract(body, '$.data') AS
+               STRUCT(time VARCHAR, temp DOUBLE, prcp DOUBLE, rhum DOUBLE, wspd DOUBLE, pres DOUBLE)[]) AS d
+        FROM weather_payloads WHERE json_valid(body)))
+"""
+
+MERGE_WEATHER_SOURCES_SQL = f"""
+WITH files AS ({PREPARE_STATION_WEATHER_SQL}), responses AS ({_RESPONSE_ROWS}),
+first AS (SELECT *, row_number() OVER (PARTITION BY city, ts ORDER BY a COLLATE "C", b COLLATE "C", c) AS rn FROM responses
+          WHERE ts BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2019-12-31 23:00:00')
+SELECT *, 'file' AS source FROM files
+UNION ALL
+SELECT city, ts, temp_c, precip_mm, humidity_pct, wind_speed_kmh, pressure_hpa, source FROM first
+WHERE rn = 1 AND (city, ts) NOT IN (SELECT (city, timestamp) FROM files)
+"""

@@ -1,4 +1,4 @@
-"""Readers for plain files: CSV tables, station file listings, Parquet series, place documents."""
+"""Readers for plain files: station file listings, Parquet series, place documents."""
 
 from __future__ import annotations
 
@@ -7,20 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.values import folder_of, station_key
 from gridcast.plans.daylight import PLACES_JSON_SCHEMA
-
-
-def read_csv_table(spark: SparkSession, path: str, schema: str, columns: list[str] | None = None) -> DataFrame:
-    """CSV with a header; values typed by ``schema`` with ``try_cast`` (bad text becomes null).
-
-    Only ``columns`` are kept when given, so a very wide file is pruned right after the scan.
-    """
-    raw = spark.read.option("header", True).csv(path)
-    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-    wanted = [(n.strip("` "), t.strip()) for n, t in fields if columns is None or n.strip("` ") in columns]
-    missing = [n for n, _ in wanted if n not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} is missing columns: {', '.join(missing)}")
-    return raw.select(*[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in wanted])
+from gridcast.sources.tables import MissingColumnsError, require_columns
 
 
 def station_file_inventory(spark: SparkSession, pattern: str, expected: DataFrame | None = None,
@@ -44,22 +31,28 @@ def station_file_inventory(spark: SparkSession, pattern: str, expected: DataFram
     return out
 
 
-def read_parquet_series(spark: SparkSession, path: str) -> DataFrame:
-    """A stored hourly series: ``_time`` is accepted for ``timestamp``; nanosecond times become instants.
+def read_parquet_series(spark: SparkSession, path: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """A stored hourly series, with its times in the column ``timestamp``, or in ``_time`` where it has none.
 
     Spark has no nanosecond type; with ``spark.sql.legacy.parquet.nanosAsLong``
-    (set here for the session) such columns load as integers and are cut to
-    microseconds.
+    (set here for the session) such columns load as integers. They are cut to
+    whole microseconds in integers, as a double can't hold them exactly. Fails
+    naming the columns found when there is no time column, and naming each
+    missing one of ``required``.
     """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     df = spark.read.parquet(path)
-    if "timestamp" not in df.columns and "_time" in df.columns:
-        df = df.withColumnRenamed("_time", "timestamp")
-    if "timestamp" not in df.columns:
-        raise ValueError(f"{path} has no timestamp column")
-    if dict(df.dtypes)["timestamp"] == "bigint":
-        df = df.withColumn("timestamp", F.timestamp_micros(F.floor(F.col("timestamp") / 1000)))
-    return df
+    time = next((c for c in ("timestamp", "_time") if c in df.columns), None)
+    if time is None:
+        raise MissingColumnsError(f"{path} has no column timestamp or _time, only {', '.join(df.columns)}")
+    require_columns(df, required, path)
+    if dict(df.dtypes)[time] == "bigint":
+        whole = F.col(time) - F.pmod(time, F.lit(1000))
+        instant = F.timestamp_micros(F.call_function("div", whole, F.lit(1000)))
+    else:
+        instant = F.col(time).cast("timestamp")
+    names = ["timestamp" if c == time else c for c in df.columns if c == time or c != "timestamp"]
+    return df.withColumn("timestamp", instant).select(*names)
 
 
 def read_places(spark: SparkSession, path: str) -> DataFrame:

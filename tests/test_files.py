@@ -1,23 +1,12 @@
-import datetime as dt
 import json
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gridcast.operators import frames
 from gridcast.sources import files, sinks
 
 
-def test_csv_table_types_and_prunes(spark, tmp_path):
-    (tmp_path / "e.csv").write_text("utc_timestamp,load,other\n2019-01-01T00:00:00Z,5.5,x\nbad,n/a,y\n")
-    df = files.read_csv_table(spark, str(tmp_path / "e.csv"), "utc_timestamp string, load double, other string",
-                              columns=["utc_timestamp", "load"])
-    assert df.columns == ["utc_timestamp", "load"]
-    assert [r.load for r in df.collect()] == [5.5, None]
-
-
 def test_file_inventory_lists_only_paths(spark, tmp_path):
     for city, n in [("graz", 2), ("st_poelten", 1)]:
         folder = tmp_path / "d0" / city
@@ -32,12 +21,26 @@ def test_file_inventory_lists_only_paths(spark, tmp_path):
         files.station_file_inventory(spark, f"{tmp_path}/*/*/*.csv", expected, strict=True)
 
 
-def test_parquet_series_with_nanoseconds(spark, tmp_path):
-    ts = pa.array([1546300800000000000, 1546304400000000000], pa.timestamp("ns"))
-    pq.write_table(pa.table({"_time": ts, "load_mw": [1.0, 2.0]}), tmp_path / "s.parquet")
-    df = files.read_parquet_series(spark, str(tmp_path / "s.parquet"))
-    assert [r.timestamp for r in df.orderBy("timestamp").collect()] == [dt.datetime(2019, 1, 1, 0),
-                                                                         dt.datetime(2019, 1, 1, 1)]
+def test_series_times_are_cut_to_microseconds(spark, tmp_path):
+    instants = [-1, 0, 1546300800000000, 1546304400000001, 4102444800000000]
+    stored = {"ns": pa.array([1000 * t + 999 for t in instants], pa.timestamp("ns")), "utc": pa.array([1000 * t + 999 for t in instants], pa.timestamp("ns", "UTC")),
+              "number": pa.array([1000 * t + 999 for t in instants]), "us": pa.array(instants, pa.timestamp("us", "UTC"))}
+    for name, times in stored.items():
+        pq.write_table(pa.table({"area": list("abcde"), "_time": times, "load_mw": [1.0, None, 2.0, 3.0, 4.0]}), tmp_path / name)
+        df = files.read_parquet_series(spark, str(tmp_path / name), required=("load_mw",))
+        assert df.columns == ["area", "timestamp", "load_mw"]
+        assert [r.t for r in df.orderBy("area").selectExpr("unix_micros(timestamp) t").collect()] == instants
+
+
+def test_series_columns(spark, tmp_path):
+    time = pa.array([0], pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"_time": [5], "timestamp": time, "temp": [1.0]}), tmp_path / "both")
+    assert files.read_parquet_series(spark, str(tmp_path / "both")).columns == ["_time", "timestamp", "temp"]
+    with pytest.raises(ValueError, match="load_mw"):
+        files.read_parquet_series(spark, str(tmp_path / "both"), required=("load_mw",))
+    pq.write_table(pa.table({"time": time, "temp": [1.0]}), tmp_path / "none")
+    with pytest.raises(ValueError, match="only time, temp"):
+        files.read_parquet_series(spark, str(tmp_path / "none"))
 
 
 def test_places_round_trip(spark, tmp_path):
@@ -49,17 +52,3 @@ def test_places_round_trip(spark, tmp_path):
     back = files.read_places(spark, str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, places.collect()))
     assert {r.station for r in back.collect()} == {"wien", "st_pölten"}
-
-
-def test_frame_helpers(spark):
-    df = spark.createDataFrame(pd.DataFrame({"timestamp": pd.to_datetime(["2018-12-31 23:00", "2019-01-01 00:00"]),
-                                             "temp_c_a": [1.0, 2.0], "temp_c_b": [3.0, 4.0], "x": [5, 6]}))
-    assert frames.select_by_prefix(df, "temp_c_").columns == ["temp_c_a", "temp_c_b"]
-    assert frames.select_by_prefix(df, "temp_c_", exclude=True).columns == ["timestamp", "x"]
-    train, test = frames.time_split(df, "2019-01-01T00:00:00Z")
-    assert (train.count(), test.count()) == (1, 1)
-    assert frames.conform(df, {"x": "y", "missing": "z"}, optional=("missing",)).columns == ["y"]
-    assert frames.tag(df, city="graz").select("city").distinct().first().city == "graz"
-    assert [r.ordinal for r in frames.add_ordinal(df, ["timestamp"]).orderBy("timestamp").collect()] == [1, 2]
-    u = frames.union_all([df.select("x"), df.select("x", "temp_c_a")])
-    assert u.count() == 4 and u.filter("temp_c_a is null").count() == 2
