@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.times import parse_naive_utc, utc_date
 from gridcast.functions.values import station_key
+from gridcast.session import qualified
 from gridcast.sources.tables import WEATHER_MEASURES
 
 # One element of a response's "data" array.
@@ -42,11 +43,12 @@ def write_monthly_station_csv(rows: DataFrame, root: str) -> DataFrame:
 
     Each task writes the files of the (city, month) groups it receives; a
     group is bounded by one station-month, and months without rows write
-    nothing. Uses pyarrow's file systems, so ``root`` may be any URI they
-    support (local, HDFS, S3, ...).
+    nothing. ``root`` may be any URI that pyarrow's file systems support; a path
+    without a scheme is on Spark's default file system, as for Spark's own writers.
     """
     import pandas as pd
 
+    root = qualified(rows.sparkSession, root)
     cols = ["time"] + WEATHER_MEASURES
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -54,7 +56,7 @@ def write_monthly_station_csv(rows: DataFrame, root: str) -> DataFrame:
         import pyarrow.csv as pacsv
         import pyarrow.fs as pafs
         city, year, month = pdf["city"].iloc[0], int(pdf["year"].iloc[0]), int(pdf["month"].iloc[0])
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        fs, base = pafs.FileSystem.from_uri(root)
         folder = f"{base.rstrip('/')}/{city}"
         fs.create_dir(folder, recursive=True)
         path = f"{folder}/{city}_{year:04d}_{month:02d}.csv"

@@ -247,10 +247,9 @@ def profile_weather(raw: DataFrame) -> DataFrame:
     The per-station sections come from one aggregation pass per city, the
     duplicate keys from one pass per (city, parsed time) (a distinct count
     inside the first pass would build statistics per key), and the
-    all-stations correlation and station count from one global pass. The ranking of station means runs over
-    one row per station.
+    all-stations correlation and station count from one global pass. Stations are ranked by their names and
+    means alone; their wide report rows stay where they are.
     """
-    from pyspark.sql import Window
     t = parse_utc("time", colon_offsets=True)
     checks = _rule_checks()
     temp = finite_or_null("temp")
@@ -261,11 +260,9 @@ def profile_weather(raw: DataFrame) -> DataFrame:
             + [a for i, c in enumerate(PROFILE_MEASURES) for a in describe_aggs(finite_or_null(c), f"c{i}_")]
             + [F.count(temp).alias("_n_temp"), F.avg(temp).alias("mean_temp_c")])
     keys = weather_duplicate_count(raw).select("city", F.col("n_keys"))
-    wide = with_city(raw).groupBy("city").agg(*aggs).join(keys, "city")
+    ranks = station_mean_temperature(raw).select("city", F.col("rank_asc").alias("_rank"))
+    wide = with_city(raw).groupBy("city").agg(*aggs).join(keys, "city").join(ranks, "city", "left")
     n_keys = F.col("n_keys")
-    rank = F.when(F.col("_n_temp") > 0, F.row_number().over(
-        Window.orderBy(F.col("_n_temp") == 0, "mean_temp_c", "city")))
-    wide = wide.withColumn("_rank", rank)
     entries = [report_row("missing", c, None, "n_missing", F.col(f"miss_{c}")) for c in ["time"] + WEATHER_MEASURES]
     entries.append(report_row("invalid_time", None, None, "n_rows", F.col("invalid_time")))
     entries += [report_row("duplicates", None, None, "n_rows", F.col("n_rows")),

@@ -1,8 +1,8 @@
 """Extraction of table rows from stored HTML pages with built-in regular expressions.
 
-The pages are regular enough (no nested tables in the holiday table) that
-``regexp_extract_all`` finds tables, rows and cells, which keeps the whole
-extraction inside the JVM; no HTML parser runs per row.
+Once tables within the wanted one are reduced to their text, patterns find its
+rows and cells, which keeps the whole extraction inside the JVM; no HTML parser
+runs per row.
 """
 
 from __future__ import annotations
@@ -23,10 +23,23 @@ def _col(c) -> Column:
 
 
 def first_table_with_class(html, css_class: str) -> Column:
-    """The first ``<table>`` element whose class list contains ``css_class``, inside another table or not; null when none."""
+    """The first ``<table>`` element whose class list contains ``css_class``, inside another table or not; null when none.
+
+    Tables within it are replaced by their text, so every row and cell left is its own.
+    """
     name = rf"(?:[^\"']*\s)?{re.escape(css_class)}(?:\s[^\"']*)?"
-    table = rf"(?is)<table\b(?=[^>]*\sclass\s*=\s*[\"']{name}[\"'])[^>]*>.*?</table>"
-    return F.nullif(F.regexp_extract(_col(html), table, 0), F.lit(""))
+    onwards = F.regexp_extract(_col(html), rf"(?is)<table\b(?=[^>]*\sclass\s*=\s*[\"']{name}[\"'])[^>]*>.*", 0)
+    pieces = F.split(onwards, r"(?i)(?=<table\b)|(?<=</table>)")
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"), F.lit(False).alias("complete"))
+
+    def add(done: Column, piece: Column) -> Column:
+        depth = done["depth"] + F.lower(piece).startswith("<table").cast("int")
+        after = depth - F.lower(piece).endswith("</table>").cast("int")
+        text = F.concat(done["text"], F.when(depth > 1, F.regexp_replace(piece, "<[^>]*>", "")).otherwise(piece))
+        return F.when(done["complete"], done).otherwise(
+            F.struct(after.alias("depth"), text.alias("text"), (after == 0).alias("complete")))
+
+    return F.aggregate(pieces, nothing, add, lambda done: F.when(done["complete"] & (onwards != ""), done["text"]))
 
 
 def tbody_rows(table) -> Column:

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridcast.session import qualified
 from gridcast.sources import files, sinks
 
 
@@ -52,3 +53,15 @@ def test_places_round_trip(spark, tmp_path):
     back = files.read_places(spark, str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, places.collect()))
     assert {r.station for r in back.collect()} == {"wien", "st_pölten"}
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark, tmp_path):
+    assert qualified(spark, str(tmp_path)) == f"file://{tmp_path}"
+    assert qualified(spark, f"file:{tmp_path}") == f"file://{tmp_path}"
+    before = spark.conf.get("fs.defaultFS", None)
+    spark.conf.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        with pytest.raises(Exception, match="(?i)viewfs|mount"):  # it goes to the default file system, which isn't there
+            qualified(spark, "/data")
+    finally:
+        spark.conf.unset("fs.defaultFS") if before is None else spark.conf.set("fs.defaultFS", before)
