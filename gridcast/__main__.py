@@ -39,7 +39,7 @@ def job_names() -> list[str]:
 
 
 def run(name: str, root: str, output: str, strict: bool = False, station_files: str | None = None) -> None:
-    from gridcast.plans import features, forecast, payloads, weather
+    from gridcast.plans import features, forecast, load_series, payloads, weather
     spark = get_session(f"gridcast-{name}")
     if name == "prepare_station_weather" and station_files:
         from gridcast.sources.station_files import read_station_files
@@ -59,6 +59,11 @@ def run(name: str, root: str, output: str, strict: bool = False, station_files:
     if name == "compare_feature_sets":
         sinks.write_parquet(jobs.compare_with_provider(spark, root), output)
         return
+    if name == "typical_load_days":
+        days = load_series.typical_load_days(jobs.complete_load_series(spark, root), jobs._t(spark, root).market_areas)
+        sinks.write_parquet(days, f"{output}/days")
+        sinks.write_parquet(load_series.typical_shapes(spark.read.parquet(f"{output}/days")), f"{output}/shapes")
+        return
     if name in ("forecast_load", "forecast_load_per_station"):
         stations = name == "forecast_load_per_station"
         fitted = (jobs.fitted_station_forecasters if stations else jobs.fitted_forecasters)(spark, root)

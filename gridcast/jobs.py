@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.functions.boosted_trees import TreeParams
 from gridcast.plans import (day_lengths, daylight, energy, features, forecast, holidays, load_analysis,
-                            next_day, payloads, tuning, weather)
+                            load_series, next_day, payloads, tuning, weather)
 from gridcast.session import use_utc
 from gridcast.sources.tables import Tables
 
@@ -283,6 +283,14 @@ def monthly_energy_balance(spark, root) -> DataFrame:
     return load_analysis.monthly_energy_balance(prepare_energy(spark, root), _t(spark, root).market_areas)
 
 
+def complete_load_series(spark, root) -> DataFrame:
+    return load_series.complete_load_series(_t(spark, root).energy_raw)
+
+
+def typical_load_days(spark, root) -> DataFrame:
+    return load_series.typical_load_days(complete_load_series(spark, root), _t(spark, root).market_areas).drop("centre")
+
+
 # Payloads and request planning ---------------------------------------------------------------
 
 def ingest_weather_payloads(spark, root) -> DataFrame:

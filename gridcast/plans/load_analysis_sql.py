@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the load analyses return, over the raw tables as views."""
 
-from gridcast.plans.energy_sql import PREPARE_ENERGY_SQL
+from gridcast.plans.energy_sql import PREPARE_ENERGY_SQL, parse_utc_sql
 
 UNUSUAL_LOAD_HOURS_SQL = f"""
 WITH e AS ({PREPARE_ENERGY_SQL}),
@@ -27,3 +27,26 @@ SELECT area, month,
   max(l) AS peak_load_mw, first(timestamp ORDER BY l DESC, timestamp) FILTER (l IS NOT NULL) AS peak_time
 FROM r GROUP BY area, time_zone, month
 """
+
+_USABLE = "isfinite(l) AND l >= 0"
+_LOCAL_TIME = "CASE WHEN substr(cet_cest_timestamp, 11, 1) = 'T' THEN " + parse_utc_sql("cet_cest_timestamp") + " END"
+
+COMPLETE_LOAD_SERIES_SQL = f"""
+WITH p AS (SELECT area, line_no, load_actual_entsoe_transparency AS l,
+             coalesce({parse_utc_sql('utc_timestamp')}, {_LOCAL_TIME}) AS ts FROM energy_raw),
+r AS (SELECT area, ts, first(l ORDER BY line_no) AS l FROM p WHERE {_USABLE} GROUP BY area, ts),
+m AS (SELECT area, timestamp AS ts, load_mw AS l FROM ({PREPARE_ENERGY_SQL}) WHERE isfinite(load_mw) AND load_mw >= 0),
+k AS (SELECT area, ts, coalesce(m.l, r.l) AS l, CASE WHEN m.l IS NULL THEN 'recovered' ELSE 'measured' END AS origin
+      FROM r FULL JOIN m USING (area, ts) WHERE epoch_us(ts) % 3600000000 = 0
+        AND ts BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2019-12-31 23:00:00'),
+h AS (SELECT area, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM k GROUP BY area),
+f AS (SELECT h.area, h.ts, k.l, k.origin,
+        last_value(CASE WHEN k.l IS NOT NULL THEN {{'t': h.ts, 'l': k.l}} END IGNORE NULLS) OVER (PARTITION BY h.area ORDER BY h.ts) AS a,
+        first_value(CASE WHEN k.l IS NOT NULL THEN {{'t': h.ts, 'l': k.l}} END IGNORE NULLS) OVER (
+          PARTITION BY h.area ORDER BY h.ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b
+      FROM h LEFT JOIN k USING (area, ts))
+SELECT area, ts AS timestamp, coalesce(l, a.l + (b.l - a.l) * epoch(ts - a.t) / epoch(b.t - a.t)) AS load_mw,
+       coalesce(origin, 'estimated') AS origin,
+       CASE WHEN l IS NULL THEN CAST(epoch(b.t - a.t) / 3600 - 1 AS INTEGER) ELSE 0 END AS gap_hours
+FROM f
+"""
