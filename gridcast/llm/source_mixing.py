@@ -163,12 +163,16 @@ def mix_documents(documents: DataFrame, entropy_share: float = ENTROPY_SHARE, ma
 
 def mixed_documents(documents: DataFrame, entropy_share: float = ENTROPY_SHARE, max_passes: float = MAX_PASSES,
                     seed: int = SEED) -> DataFrame:
-    """The mix as documents: all their columns, once for each pass that takes them, after ``mix_pass``."""
+    """The mix as documents: all their columns, once for each pass that takes them, after ``mix_pass``.
+
+    A column of that name in ``documents``, from an earlier mix, gives way to the new one.
+    """
     mix, placed = plan_mix(documents, entropy_share, max_passes, seed)
     n_blocks = max(1, math.ceil(placed.count() / BLOCK_DOCUMENTS))
     rows = documents.select(F.struct("*").alias("row"))
     rows = rows.select("row", F.col("row.source").alias("source"), place(seed, "row.").alias("place"))
-    return _taken(rows.withColumn("block", block(n_blocks)), mix).select(F.col("pass").alias("mix_pass"), "row.*")
+    return _taken(rows.withColumn("block", block(n_blocks)), mix).select(
+        F.col("pass").alias("mix_pass"), *[F.col("row")[c].alias(c) for c in documents.columns if c.lower() != "mix_pass"])
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -58,4 +58,6 @@ def test_documents_keep_columns_and_odd_rows(spark):
     assert out.columns == ["mix_pass", *df.columns]
     assert {r.source for r in out.collect()} <= {"a", None}
     assert mixed_documents(df.limit(0)).count() == 0
+    again = mixed_documents(out)
+    assert again.columns == out.columns and again.count() > 0
     assert mix_documents(df.limit(0)).count() == 0
