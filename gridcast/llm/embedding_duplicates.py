@@ -5,14 +5,15 @@ left after the centroid is coded by one small codebook per subspace. A vector
 then searches its own and all other lists into which a close neighbour may have
 fallen. Table lookups give its distance to every code; with the stored length
 of each coding error this bounds the true distance, so no link in a searched
-list is missed. Whatever is close enough is compared by exact cosine.
+list is missed. Whatever is close enough is compared by exact cosine. A link that
+only one of its vectors finds, as the other doesn't search its list, counts for both.
 
 Lists are cut into blocks, and tasks compare one block of members with one
 block of searching vectors. They return counts and a spanning set of links, so
 a dense group of vectors costs arithmetic but no rows.
 
-Edge cases: null, empty, zero and non-finite vectors, and vectors of another
-length than most, link with nothing; equal vectors are compared once and count
+Edge cases: null, empty, zero and non-finite vectors link with nothing; vectors of
+each length are searched by themselves; equal vectors are compared once and count
 fully; repeated rows are separate vectors with equal ids; an empty table gives
 no rows.
 """
@@ -136,7 +137,11 @@ def _compare(quantiser: Quantiser, number: int, members: pd.DataFrame, searching
     y, x = _unit(members["embedding"]), _unit(searching["embedding"])
     y_ids, x_ids = members["id"].to_numpy(), searching["id"].to_numpy()
     codes, error = np.stack(list(members["codes"])), members["error"].to_numpy()
-    weights = members["copies"].to_numpy(dtype=np.float64)
+    weights, own_weights = (side["copies"].to_numpy(dtype=np.float64) for side in (members, searching))
+    searched = np.zeros((len(y), len(quantiser.centres)), dtype=bool)  # lists that the members search themselves
+    probes = list(members["probes"])
+    searched[np.repeat(np.arange(len(y)), [len(p) for p in probes]), np.concatenate(probes)] = True
+    homes = searching["home"].to_numpy()
     for k in range(0, len(x), 256):
         part, ids = x[k:k + 256], x_ids[k:k + 256]
         close = quantiser.code_distances(part, number, codes) <= RADIUS + error + 1e-4
@@ -146,6 +151,10 @@ def _compare(quantiser: Quantiser, number: int, members: pd.DataFrame, searching
         if len(rows):
             linked = linked[rows]
             yield pd.DataFrame({"a": ids[rows], "b": None, "n": (linked @ weights[columns]).astype(np.int64)})
+            one_sided = linked & ~searched[columns][:, homes[k:k + 256][rows]].T
+            if one_sided.any():
+                back = (own_weights[k:k + 256][rows] @ one_sided).astype(np.int64)
+                yield pd.DataFrame({"a": y_ids[columns], "b": None, "n": back})[back > 0]
             a, b = _spanning(linked, ids[rows], y_ids[columns])
             yield pd.DataFrame({"a": a, "b": b, "n": 0})[a != b]
 
@@ -155,17 +164,16 @@ def link_embeddings(embeddings: DataFrame) -> DataFrame:
     spark = embeddings.sparkSession
     folder = scratch_dir(spark, "embeddings")
     rows = embeddings.select("vec_id", "embedding")
-    common = rows.filter(_usable(F.col("embedding"))).groupBy(F.size("embedding").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
-    usable = _usable(F.col("embedding")) & (F.size("embedding") == F.lit(common["n"] if common else 0))
     # Equal vectors are one; -0.0 and 0.0 count as equal in grouping.
-    rows = rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
+    rows = rows.select("vec_id", F.when(_usable(F.col("embedding")), F.col("embedding")).alias("embedding"))
     distinct = (rows.filter("embedding is not null and vec_id is not null").groupBy("embedding")
                 .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     distinct.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     # A repeated id may belong to several vectors; its smallest serves as the name of one of them only.
-    found = _found(distinct, folder) if not distinct.isEmpty() else spark.createDataFrame([], "a long, b long, n long")
+    found, size = spark.createDataFrame([], "a long, b long, n long"), F.size("embedding")
+    for row in distinct.select(size.alias("n")).distinct().orderBy("n").collect():  # as many as there are embedding models
+        found = found.union(_found(distinct.filter(size == row.n), f"{folder}/{row.n}"))
     counts = found.filter("b is null").groupBy("a").agg(F.sum("n").alias("links"))
     parts = connected_components(found.filter("b is not null").select("a", "b"))
     named = (distinct.join(counts, F.col("id") == F.col("a"), "left").join(parts, F.col("id") == F.col("node"), "left")
@@ -193,7 +201,7 @@ def _found(distinct: DataFrame, folder: str) -> DataFrame:
               "probes array<int>")
     distinct.mapInPandas(file, schema).write.parquet(f"{folder}/filed")
     filed = spark.read.parquet(f"{folder}/filed")
-    searches = filed.select("id", "embedding", F.explode("probes").alias("list"))
+    searches = filed.select("id", "embedding", "copies", F.col("list").alias("home"), F.explode("probes").alias("list"))
 
     def blocks(frame: DataFrame, size: int, name: str) -> DataFrame:
         return frame.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
@@ -215,7 +223,7 @@ def _found(distinct: DataFrame, folder: str) -> DataFrame:
         return pd.concat([p.astype({"b": "Int64"}) for p in parts]) if parts else pd.DataFrame(
             {"a": [], "b": [], "n": []}, dtype="int64")
 
-    found = dealt(filed.drop("probes"), "member", "search").groupBy(*keys).cogroup(
+    found = dealt(filed, "member", "search").groupBy(*keys).cogroup(
         dealt(searches, "search", "member").groupBy(*keys)).applyInPandas(compare, "a long, b long, n long")
     found.write.parquet(f"{folder}/found")
     return spark.read.parquet(f"{folder}/found")

@@ -40,3 +40,22 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted(map(tuple, link_embeddings(df).collect()), key=str)
     assert got == sorted([(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None, 0, None, True)], key=str)
     assert link_embeddings(df.limit(0)).count() == 0
+
+
+def brute_force_counts(data):
+    unit = data.astype(np.float64) / np.linalg.norm(data.astype(np.float64), axis=1, keepdims=True)
+    return (unit @ unit.T >= 0.9).sum(axis=1) - 1
+
+
+def test_uneven_components_and_two_lengths(spark):
+    """Components of falling size, as real embeddings have: neighbours then differ mostly along the borders of lists."""
+    rng = np.random.default_rng(11)
+    sides = []
+    for dimensions, n in ((64, 12_000), (16, 300)):
+        spectrum = np.arange(1, dimensions + 1) ** -0.7
+        base = rng.standard_normal((n // 4, dimensions)) * spectrum
+        sides.append((np.repeat(base, 4, axis=0) + 0.35 * rng.standard_normal((n // 4 * 4, dimensions)) * spectrum).astype(np.float32))
+    rows = [v.tolist() for side in sides for v in side]
+    got = {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame([(i, v, "x") for i, v in enumerate(rows)], SCHEMA)).collect()}
+    expected = np.concatenate([brute_force_counts(side) for side in sides])
+    assert expected[12_000:].sum() > 0 and [got[i] for i in range(len(rows))] == expected.tolist()
