@@ -91,10 +91,10 @@ class Quantiser:
 
     def code_distances(self, x: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
         """Distances of vectors to coded members of one list, from one lookup table per subspace."""
-        total = np.zeros((len(x), len(codes)), dtype=np.float32)
+        total = np.zeros((len(codes), len(x)), dtype=np.float32)  # a member a row: each lookup copies a whole row
         for part, book, code in zip(self._parts(x - self.centres[number]), self.codebooks, codes.T):
-            total += np.take(_distances(part, book).astype(np.float32), code, axis=1)
-        return np.sqrt(total)
+            total += _distances(book, part).astype(np.float32)[code]
+        return np.sqrt(total).T
 
 
 def train(vectors: DataFrame, max_vectors: int = MAX_TRAINING_VECTORS) -> Quantiser:
