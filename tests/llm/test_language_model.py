@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridcast.llm import elias_fano, language_model
@@ -17,8 +18,9 @@ def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", lowered) + [None]
 
 
-def plain_model(texts, order=3, strength=language_model.STRENGTH):
-    grams = Counter(tuple(t[i:i + n]) for t in map(tokens, texts) for n in range(1, order + 1) for i in range(len(t) - n + 1))
+def plain_model(texts):
+    grams = Counter(tuple(t[i:i + n]) for t in map(tokens, texts) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    followers = Counter(g[:2] for g in grams if len(g) == 3)
     words = [g for g in grams if len(g) == 1]
     total = sum(grams[w] for w in words)
 
@@ -26,12 +28,12 @@ def plain_model(texts, order=3, strength=language_model.STRENGTH):
         if not context:
             return (grams[(word,)] + 1) / (total + len(words) + 1)
         shorter = probability(context[1:], word)
-        n = grams[context]
-        return (grams[(*context, word)] + strength * shorter) / (n + strength) if n > 1 else shorter
+        held = language_model.STRENGTH if len(context) == 1 else language_model.SPREAD * followers[context]
+        return (grams[(*context, word)] + held * shorter) / (grams[context] + held) if grams[context] else shorter
 
     def score(text):
         t = tokens(text)
-        return sum(math.log10(probability(tuple(t[max(0, i - order + 1):i]), w)) for i, w in enumerate(t))
+        return sum(math.log10(probability(tuple(t[max(0, i - 2):i]), w)) for i, w in enumerate(t))
 
     return grams, total, len(words), score, probability
 
@@ -43,20 +45,27 @@ def corpus():
     return texts + texts[:10] + [None, "", "  ", "A\tb c\n"]
 
 
-@pytest.mark.parametrize("at_once", [4_000_000, 200])
-def test_scores_equal_plain_counts(spark, monkeypatch, at_once):
-    monkeypatch.setattr(language_model, "COUNTED_AT_ONCE", at_once)
+@pytest.mark.parametrize("small", [False, True])
+def test_scores_equal_plain_counts(spark, monkeypatch, small):
+    if small:  # many tries and vocabulary files, trigrams counted in many parts
+        for name, value in (("TRIE_BYTES", 500), ("VOCABULARY_BYTES", 3000), ("BLOCK", 70), ("CHUNK_BYTES", 900)):
+            monkeypatch.setattr(language_model, name, value)
     texts = corpus()
     new = texts + ["unseen words here", "Wö1 Wö59 Wö58 unseen Wö57"]
     grams, total, size, score, probability = plain_model(texts)
-    model = train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA))
-    assert (model.tokens, model.vocabulary) == (total, size)
+    model = train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA),
+                  hot_count=20 if small else language_model.HOT_COUNT)
+    assert (model.tokens, model.vocabulary.size) == (total, size)
     got = {r.doc_id: r for r in score_texts(spark.createDataFrame([(i, t, "x") for i, t in enumerate(new)], SCHEMA), model).collect()}
     for i, text in enumerate(new):
         t = tokens(text)
         assert (got[i].n_tokens, got[i].n_known) == (len(t), sum(grams[(w,)] > 0 for w in t))
         assert got[i].base_score == pytest.approx(sum(math.log10((grams[(w,)] + 1) / (total + size + 1)) for w in t))
         assert got[i].score == pytest.approx(score(text), abs=0.001 * len(t))
+    _, words, left = language_model._tokens(pa.RecordBatch.from_pydict({"text": new}))
+    whole = model.probabilities(words, left)
+    monkeypatch.setattr(language_model, "BLOCK", 7)
+    assert np.array_equal(whole, model.probabilities(words, left))
     context = ("wö59", "wö58")
     assert sum(probability(context, g[0]) for g in grams if len(g) == 1) + probability(context, "?") == pytest.approx(1)
 
@@ -75,4 +84,6 @@ def test_search_in_coded_numbers():
         values = np.unique(rng.integers(0, top, 500, dtype=np.uint64))
         wanted = np.unique(np.concatenate((values, rng.integers(0, top, 500, dtype=np.uint64), [2**63])).astype(np.uint64))
         place = {v: i for i, v in enumerate(values.tolist())}
-        assert elias_fano.find(elias_fano.encode(values), wanted).tolist() == [place.get(w, -1) for w in wanted.tolist()]
+        coded = elias_fano.encode(values)
+        assert elias_fano.find(coded, wanted).tolist() == [place.get(w, -1) for w in wanted.tolist()]
+        assert elias_fano.at(coded, np.arange(len(values))).tolist() == values.tolist()
