@@ -277,8 +277,11 @@ def _parts(rows: list[tuple[int, list[bytes]]]) -> pa.RecordBatch:
                                        pa.array([r[1] for r in rows], pa.list_(pa.binary()))], ["segment", "data"])
 
 
-def _merge(parts: DataFrame, write: Callable[[int, list[np.ndarray]], tuple[int, int]]) -> list:
-    """Bring the parts of each segment together and write its file; returns a small row per segment."""
+def _merge(parts: DataFrame, segments: int, write: Callable[[int, Iterator[np.ndarray]], tuple[int, int]]) -> list:
+    """Bring the parts of each segment together and write its file; returns a small row per segment.
+
+    Columns are unpacked only as ``write`` asks for them.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[bytes]]]:
         for batch in batches:
@@ -290,15 +293,15 @@ def _merge(parts: DataFrame, write: Callable[[int, list[np.ndarray]], tuple[int,
         current, held = None, []
         for segment, data in rows(batches):
             if held and segment != current:
-                columns = [np.concatenate(c) for c in zip(*held)]
+                columns = (np.concatenate([_unpacked(d) for d in c]) for c in zip(*held))
                 held = []
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (current, *write(current, columns))],
                                                  ["segment", "entries", "total"])
             current = segment
             if data:
-                held.append([_unpacked(d) for d in data])
+                held.append(data)
 
-    dealt = parts.repartition("segment").sortWithinPartitions("segment")
+    dealt = parts.repartition(segments, "segment").sortWithinPartitions("segment")
     return dealt.mapInArrow(merge, "segment long, entries long, total long").collect()
 
 
@@ -309,14 +312,14 @@ def _build_vocabulary(documents: DataFrame, segments: int, folder: str, hot_coun
             yield _parts([(s, [_packed(words[own]), _packed(counts[own])])
                           for s, own in _by_segment(_word_segment(words, segments), segments)])
 
-    def write(segment: int, columns: list[np.ndarray]) -> tuple[int, int]:
-        words, place = np.unique(columns[0], return_inverse=True)
+    def write(segment: int, columns: Iterator[np.ndarray]) -> tuple[int, int]:
+        words, place = np.unique(next(columns), return_inverse=True)
         totals = np.zeros(len(words), dtype=np.uint64)
-        np.add.at(totals, place, columns[1])
+        np.add.at(totals, place, next(columns))
         _write(folder, f"words-{segment:05d}", [*elias_fano.encode(words), totals])
         return len(words), int(totals.sum())
 
-    written = _merge(documents.select("text").mapInArrow(count, PARTS), write)
+    written = _merge(documents.select("text").mapInArrow(count, PARTS), segments, write)
     entries = np.zeros(segments, dtype=np.int64)
     for row in written:
         entries[row["segment"]] = row["entries"]
@@ -332,15 +335,17 @@ def _build_tries(documents: DataFrame, vocabulary: Vocabulary, segments: int) ->
                 yield _parts([(s, [_packed(c[own]) for c in (t.first, t.second, t.third, t.counts)])
                               for s, own in _by_segment(t.segment(segments, vocabulary.hot_count), segments)])
 
-    def write(segment: int, columns: list[np.ndarray]) -> tuple[int, int]:
-        first, second, third, counts = columns
+    def write(segment: int, columns: Iterator[np.ndarray]) -> tuple[int, int]:
         size = np.uint64(vocabulary.size + 1)
-        firsts, place = np.unique(first, return_inverse=True)
-        pairs, place = np.unique(place.astype(np.uint64) * size + second, return_inverse=True)
-        keys = place.astype(np.uint64) * size + third
+        firsts, place = np.unique(next(columns), return_inverse=True)
+        pairs, place = np.unique(place.view(np.uint64) * size + next(columns), return_inverse=True)
+        keys = place.view(np.uint64) * size + next(columns)
+        del place
         order = np.argsort(keys)
-        new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-        keys, counts = keys[order[new]], np.add.reduceat(counts[order], new)
+        keys = keys[order]
+        new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, counts = keys[new], np.add.reduceat(next(columns)[order], new)
+        del order, new
         pair = (keys // size).astype(np.int64)
         total = np.bincount(pair, counts)
         inner = keys % size > 0  # the end of a text has no followers
@@ -358,7 +363,7 @@ def _build_tries(documents: DataFrame, vocabulary: Vocabulary, segments: int) ->
             _codes(counts / (total + SPREAD * followers)[pair])])
         return len(counts), int(total.sum())
 
-    written = {r["segment"] for r in _merge(documents.select("text").mapInArrow(count, PARTS), write)}
+    written = {r["segment"] for r in _merge(documents.select("text").mapInArrow(count, PARTS), segments, write)}
     for segment in set(range(segments)) - written:
         _write(vocabulary.folder, f"trie-{segment:05d}", [])
 
