@@ -47,13 +47,13 @@ STRENGTH = 30.0
 SPREAD = 3.0
 #: Steps of the quantised logarithms (base 10).
 STEPS = 4096
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Tokens numbered at once; three such numbers fit into 64 bits.
 BLOCK = 2_000_000
 #: Bytes of text whose trigrams go to one trie, and whose words go to one file of the vocabulary.
-TRIE_BYTES = 24_000_000
+TRIE_BYTES = 12_000_000
 VOCABULARY_BYTES = 250_000_000
-HOT_COUNT = 500_000
+HOT_COUNT = 100_000
 END_OF_TEXT = np.uint64(0x656E64)
 
 PARTS = "segment int, data array<binary>"
