@@ -301,7 +301,7 @@ def _merge(parts: DataFrame, segments: int, write: Callable[[int, Iterator[np.nd
             if data:
                 held.append(data)
 
-    dealt = parts.repartition(segments, "segment").sortWithinPartitions("segment")
+    dealt = parts.repartitionById(segments, "segment").sortWithinPartitions("segment")
     return dealt.mapInArrow(merge, "segment long, entries long, total long").collect()
 
 
