@@ -205,7 +205,9 @@ def read_archives(manifest: DataFrame, folder: str, batch_bytes: int = 16_000_00
             if rows:
                 yield frame(rows)
 
-    return manifest.select("file").repartition("file").mapInPandas(read, RECORDS)
+    # A stated number of tasks: the short list of names would otherwise be read as one.
+    files = max(1, manifest.count())
+    return manifest.select("file").repartition(files, "file").mapInPandas(read, RECORDS)
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
