@@ -29,6 +29,8 @@ MAX_TEXTS_PER_LANGUAGE = 500
 UNDETERMINED = "und"
 WINDOW, HIDDEN = 32, 8
 STEPS, BATCH, LEARNING_RATE = 300, 256, 0.02
+#: The shares of at most so many languages are sent to all tasks; more are joined by a shuffle.
+MAX_SENT_LANGUAGES = 10_000
 #: Windows of random characters in each training step, besides the batch.
 FOREIGN = 32
 #: Windows read side by side when scoring; the arrays of one step then fit a core's cache.
@@ -184,7 +186,10 @@ def _labelled(documents: DataFrame, max_texts: int) -> tuple[DataFrame, int]:
     picked = known.groupBy("lang").agg(F.count("*").alias("n")).select(
         F.col("lang").alias("known"), (F.lit(float(max_texts)) / F.col("n")).alias("share"))
     lot = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1e6
-    return known.join(picked, F.col("lang") == F.col("known")).filter(lot < F.col("share")), picked.count()
+    languages = picked.count()
+    if languages <= MAX_SENT_LANGUAGES:  # so the texts stay where they are
+        picked = F.broadcast(picked)
+    return known.join(picked, F.col("lang") == F.col("known")).filter(lot < F.col("share")), languages
 
 
 def train(documents: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -192,7 +197,7 @@ def train(documents: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> Lang
     kept, languages = _labelled(documents, max_texts)
     # About max_texts per language pass the hash; the limit makes the bound exact.
     sample = (kept.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max(1, 2 * max_texts * languages))
-              .select("lang", F.substring("text", F.lit(1), F.lit(2**31 - 1)).alias("text")).toArrow())
+              .select("lang", "text").toArrow())
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 
 
@@ -266,8 +271,18 @@ def drop_undetermined(documents: DataFrame, model: LanguageModel, limit: float)
     kept = documents.filter(_letters() > 0)
     if not model.languages:  # without labelled texts no score can tell anything
         return kept
-    sure = kept.filter(_letters() >= SURE_LETTERS).select(F.xxhash64("text").alias("doc_id"), "text")
-    unsure = identify_language(sure, model).filter(F.col("score") < limit)
-    rejected = unsure.select(F.col("doc_id").alias("rejected")).distinct()
-    rows = kept.select(F.struct("*").alias("row"))
-    return rows.join(rejected, F.xxhash64("row.text") == F.col("rejected"), "left_anti").select("row.*")
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = pa.RecordBatch.from_arrays([batch["row"], batch["row"].field("text"), batch["letters"]],
+                                               ["row", "text", "letters"])
+            for part in text_chunks([batch]):
+                long = np.flatnonzero(np.asarray(part["letters"]) >= SURE_LETTERS)
+                texts = column_texts(part["text"].take(pa.array(long)))
+                stays = np.ones(len(part), dtype=bool)
+                stays[long] = window_probabilities(shared.value, texts.data, texts.offsets).max(axis=1) >= limit
+                yield part.select(["row"]).filter(pa.array(stays))
+
+    rows = kept.select(F.struct("*").alias("row"), _letters().alias("letters"))
+    return rows.mapInArrow(sure, rows.select("row").schema).select("row.*")
