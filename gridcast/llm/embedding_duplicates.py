@@ -8,9 +8,10 @@ of each coding error this bounds the true distance, so no link in a searched
 list is missed. Whatever is close enough is compared by exact cosine. A link that
 only one of its vectors finds, as the other doesn't search its list, counts for both.
 
-Lists are cut into blocks, and tasks compare one block of members with one
-block of searching vectors. They return counts and a spanning set of links, so
-a dense group of vectors costs arithmetic but no rows.
+Lists lie side by side and are cut into equal blocks. A task compares one block
+of lists with one block of searching vectors, so a vector is sent once to each
+block however many of its lists it searches. Tasks return counts and a spanning
+set of links, so a dense group of vectors costs arithmetic but no rows.
 
 Edge cases: null, empty, zero and non-finite vectors link with nothing; vectors of
 each length are searched by themselves; equal vectors are compared once and count
@@ -21,7 +22,7 @@ no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
+from gridcast.llm.text_arrays import mixed
 from gridcast.session import scratch_dir
 
 MIN_COSINE = 0.9
@@ -39,7 +41,8 @@ SUBSPACES, CODES = 8, 64
 #: A neighbour is displaced in a direction unrelated to the border between two lists, so its step across the border
 #: is about distance / sqrt(dimensions); lists within so many times that are searched.
 PROBE_MARGIN = 4.5
-MEMBER_BLOCK, SEARCH_BLOCK = 4096, 4096
+#: Vectors are sent to as many tasks as there are blocks, so blocks are as large as a task can hold.
+BLOCK_VECTORS, MIN_BLOCKS = 50_000, 6
 
 RADIUS = np.sqrt(2 - 2 * MIN_COSINE)
 
@@ -67,6 +70,7 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 class Quantiser:
     centres: np.ndarray          # lists x D
     codebooks: list[np.ndarray]  # per subspace: codes x D/S, of residuals
+    ends: np.ndarray             # share of all vectors in each list and those before it
 
     def _parts(self, x: np.ndarray) -> list[np.ndarray]:
         return np.array_split(x, len(self.codebooks), axis=1)
@@ -89,6 +93,12 @@ class Quantiser:
         near[np.arange(len(x)), lists] = True
         return near
 
+    def blocks(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """First and last block of each list if all lists are cut into ``count`` blocks of about equal size."""
+        starts = np.concatenate(([0.0], self.ends[:-1]))
+        first = np.minimum((starts * count).astype(np.int64), count - 1)
+        return first, np.maximum(first, np.ceil(self.ends * count - 1e-9).astype(np.int64) - 1)
+
     def code_distances(self, x: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
         """Distances of vectors to coded members of one list, from one lookup table per subspace."""
         total = np.zeros((len(codes), len(x)), dtype=np.float32)  # a member a row: each lookup copies a whole row
@@ -104,9 +114,12 @@ def train(vectors: DataFrame, max_vectors: int = MAX_TRAINING_VECTORS) -> Quanti
     data = _unit(sample)
     lists = int(np.clip(count // VECTORS_PER_LIST, MIN_LISTS, MAX_LISTS))
     centres = _centroids(data, lists, seed=1)
-    rest = data - centres[_distances(data, centres).argmin(axis=1)]
-    parts = np.array_split(rest, min(SUBSPACES, data.shape[1]), axis=1)
-    return Quantiser(centres, [_centroids(p, CODES, seed=2 + i) for i, p in enumerate(parts)])
+    # Along their widest direction, so that lists searched together tend to share a block.
+    centres = centres[np.argsort(np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False)[0][:, 0])]
+    nearest = _distances(data, centres).argmin(axis=1)
+    parts = np.array_split(data - centres[nearest], min(SUBSPACES, data.shape[1]), axis=1)
+    ends = np.cumsum(np.bincount(nearest, minlength=len(centres))) / len(data)
+    return Quantiser(centres, [_centroids(p, CODES, seed=2 + i) for i, p in enumerate(parts)], ends)
 
 
 def _unit(column) -> np.ndarray:
@@ -132,30 +145,44 @@ def _spanning(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tupl
         right = new
 
 
-def _compare(quantiser: Quantiser, number: int, members: pd.DataFrame, searching: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Counts (a, null, n) and spanning links (a, b, 0) between two blocks."""
-    y, x = _unit(members["embedding"]), _unit(searching["embedding"])
-    y_ids, x_ids = members["id"].to_numpy(), searching["id"].to_numpy()
-    codes, error = np.stack(list(members["codes"])), members["error"].to_numpy()
-    weights, own_weights = (side["copies"].to_numpy(dtype=np.float64) for side in (members, searching))
-    searched = np.zeros((len(y), len(quantiser.centres)), dtype=bool)  # lists that the members search themselves
-    probes = list(members["probes"])
-    searched[np.repeat(np.arange(len(y)), [len(p) for p in probes]), np.concatenate(probes)] = True
-    homes = searching["home"].to_numpy()
-    for k in range(0, len(x), 256):
-        part, ids = x[k:k + 256], x_ids[k:k + 256]
-        close = quantiser.code_distances(part, number, codes) <= RADIUS + error + 1e-4
+@dataclass
+class Filed:
+    """Some vectors with their lists, codes, coding errors and the lists they search (vectors x lists)."""
+    ids: np.ndarray
+    x: np.ndarray
+    copies: np.ndarray
+    lists: np.ndarray
+    codes: np.ndarray
+    error: np.ndarray
+    searched: np.ndarray
+
+    @staticmethod
+    def of(frame: pd.DataFrame, n_lists: int) -> Filed:
+        codes, searched = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(len(frame), -1) for c in ("codes", "searched"))
+        return Filed(frame["id"].to_numpy(), _unit(frame["embedding"]), frame["copies"].to_numpy(dtype=np.float64),
+                     frame["list"].to_numpy(), codes, frame["error"].to_numpy(), np.unpackbits(searched, axis=1, count=n_lists).view(bool))
+
+    def take(self, rows: np.ndarray) -> Filed:
+        return Filed(*(getattr(self, f.name)[rows] for f in fields(self)))
+
+
+def _compare(quantiser: Quantiser, number: int, members: Filed, searching: Filed) -> Iterator[pd.DataFrame]:
+    """Counts (a, null, n) and spanning links (a, b, 0) between members of one list and vectors that search it."""
+    for k in range(0, len(searching.ids), 256):
+        part = searching.take(slice(k, k + 256))
+        close = quantiser.code_distances(part.x, number, members.codes) <= RADIUS + members.error + 1e-4
         columns = np.flatnonzero(close.any(axis=0))
-        linked = close[:, columns] & (part @ y[columns].T >= MIN_COSINE) & (ids[:, None] != y_ids[columns])
+        near = members.take(columns)
+        linked = close[:, columns] & (part.x @ near.x.T >= MIN_COSINE) & (part.ids[:, None] != near.ids)
         rows = np.flatnonzero(linked.any(axis=1))
         if len(rows):
-            linked = linked[rows]
-            yield pd.DataFrame({"a": ids[rows], "b": None, "n": (linked @ weights[columns]).astype(np.int64)})
-            one_sided = linked & ~searched[columns][:, homes[k:k + 256][rows]].T
+            linked, part = linked[rows], part.take(rows)
+            yield pd.DataFrame({"a": part.ids, "b": None, "n": (linked @ near.copies).astype(np.int64)})
+            one_sided = linked & ~near.searched[:, part.lists].T
             if one_sided.any():
-                back = (own_weights[k:k + 256][rows] @ one_sided).astype(np.int64)
-                yield pd.DataFrame({"a": y_ids[columns], "b": None, "n": back})[back > 0]
-            a, b = _spanning(linked, ids[rows], y_ids[columns])
+                back = (part.copies @ one_sided).astype(np.int64)
+                yield pd.DataFrame({"a": near.ids, "b": None, "n": back})[back > 0]
+            a, b = _spanning(linked, part.ids, near.ids)
             yield pd.DataFrame({"a": a, "b": b, "n": 0})[a != b]
 
 
@@ -189,42 +216,41 @@ def _found(distinct: DataFrame, folder: str) -> DataFrame:
     """Counts and spanning links of all vectors, see ``_compare``."""
     spark = distinct.sparkSession
     shared = spark.sparkContext.broadcast(train(distinct))
+    count = max(MIN_BLOCKS, -(-distinct.count() // BLOCK_VECTORS))
 
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        quantiser = shared.value
+        first, last = quantiser.blocks(count)
+        held = (np.arange(count) >= first[:, None]) & (np.arange(count) <= last[:, None])  # lists x blocks
         for frame in frames:
-            x = _unit(frame["embedding"]) if len(frame) else np.zeros((0, shared.value.centres.shape[1]))
-            lists, codes, error = shared.value.encode(x)
-            near = shared.value.probes(x, lists)
-            yield frame.assign(list=lists, codes=list(codes), error=error, probes=[np.flatnonzero(r) for r in near])
-
-    schema = ("embedding array<float>, id long, copies long, list int, codes array<int>, error double, "
-              "probes array<int>")
+            x = _unit(frame["embedding"]) if len(frame) else np.zeros((0, quantiser.centres.shape[1]))
+            lists, codes, error = quantiser.encode(x)
+            near, lot = quantiser.probes(x, lists), mixed(frame["id"].to_numpy().astype(np.uint64))
+            block = first[lists] + (lot % (last - first + 1)[lists].astype(np.uint64)).astype(np.int64)
+            yield frame.assign(list=lists, codes=[c.tobytes() for c in codes], error=error, block=block,
+                               searched=[r.tobytes() for r in np.packbits(near, axis=1)],
+                               targets=[np.flatnonzero(r) for r in near.astype(np.float32) @ held.astype(np.float32)])
+
+    schema = ("embedding array<float>, id long, copies long, list int, codes binary, error double, block int, "
+              "searched binary, targets array<int>")
     distinct.mapInPandas(file, schema).write.parquet(f"{folder}/filed")
     filed = spark.read.parquet(f"{folder}/filed")
-    searches = filed.select("id", "embedding", "copies", F.col("list").alias("home"), F.explode("probes").alias("list"))
-
-    def blocks(frame: DataFrame, size: int, name: str) -> DataFrame:
-        return frame.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    sizes = F.broadcast(blocks(filed, MEMBER_BLOCK, "member_blocks")
-                        .join(blocks(filed.select(F.explode("probes").alias("list")), SEARCH_BLOCK, "search_blocks"), "list"))
-
-    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row goes to one block of its own kind and meets all blocks of the other."""
-        frame = (frame.join(sizes, "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int"))
-                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                 .drop("member_blocks", "search_blocks"))
-        return frame.select(*[F.col(c).alias(c) for c in frame.columns])  # the two sides share no column this way
-
-    keys = ["list", "member", "search"]
-
-    def compare(key: tuple, members: pd.DataFrame, searching: pd.DataFrame) -> pd.DataFrame:
-        parts = list(_compare(shared.value, key[0], members, searching)) if len(members) and len(searching) else []
+    columns = ["embedding", "id", "copies", "list", "codes", "error", "searched"]
+    members = filed.select(*columns, "block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("search"))
+    searching = filed.select(*[F.col(c).alias(c) for c in columns], F.explode("targets").alias("block"),
+                             F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("search"))
+
+    def compare(members: pd.DataFrame, searching: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        if len(members) and len(searching):
+            own, others = (Filed.of(side, len(shared.value.centres)) for side in (members, searching))
+            for number in np.unique(own.lists):
+                parts += _compare(shared.value, number, own.take(own.lists == number), others.take(others.searched[:, number]))
         return pd.concat([p.astype({"b": "Int64"}) for p in parts]) if parts else pd.DataFrame(
             {"a": [], "b": [], "n": []}, dtype="int64")
 
-    found = dealt(filed, "member", "search").groupBy(*keys).cogroup(
-        dealt(searches, "search", "member").groupBy(*keys)).applyInPandas(compare, "a long, b long, n long")
+    found = members.groupBy("block", "search").cogroup(searching.groupBy("block", "search")).applyInPandas(
+        compare, "a long, b long, n long")
     found.write.parquet(f"{folder}/found")
     return spark.read.parquet(f"{folder}/found")
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from gridcast.llm.embedding_duplicates import link_embeddings
+from gridcast.llm.embedding_duplicates import Quantiser, link_embeddings
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
 
@@ -59,3 +59,12 @@ def test_uneven_components_and_two_lengths(spark):
     got = {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame([(i, v, "x") for i, v in enumerate(rows)], SCHEMA)).collect()}
     expected = np.concatenate([brute_force_counts(side) for side in sides])
     assert expected[12_000:].sum() > 0 and [got[i] for i in range(len(rows))] == expected.tolist()
+
+
+def test_vectors_are_sent_to_few_tasks():
+    """Lists share blocks, so the number of tasks a vector meets doesn't grow with the lists it searches."""
+    sizes = np.random.default_rng(5).integers(0, 50, 400)
+    sizes[7] = 5_000
+    first, last = Quantiser(np.zeros((400, 4)), [], np.cumsum(sizes) / sizes.sum()).blocks(6)
+    assert (first[0], last[-1]) == (0, 5) and (first <= last).all() and (first[1:] >= last[:-1]).all()
+    assert last[7] > first[7] and (last - first)[sizes < 50].sum() <= 5 + last[7] - first[7]
