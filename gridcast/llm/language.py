@@ -38,9 +38,8 @@ WIDTH = 1024
 
 #: A text of so many letters or more is long enough for a sure answer.
 SURE_LETTERS = 100
-#: Of each language, this share of the texts kept from training may score less than the limit; it is read from at most
-#: so many texts.
-UNSURE_SHARE, MAX_LIMIT_TEXTS = 0.002, 2000
+#: Of each language, this share of the texts kept from training may score less than the limit.
+UNSURE_SHARE = 0.002
 
 RESULT = "doc_id long, lang_pred string, score double"
 
@@ -254,10 +253,10 @@ def _letters() -> Column:
 
 
 def least_score(documents: DataFrame, model: LanguageModel) -> float:
-    """The score that nearly all long texts of every language reach, by labelled texts kept from training."""
-    sample, _ = _labelled(documents.filter(_letters() >= SURE_LETTERS), MAX_LIMIT_TEXTS)
+    """The score that nearly all long texts of every language reach, by all labelled texts kept from training."""
+    long = documents.filter(F.col("lang").isNotNull() & (_letters() >= SURE_LETTERS))
     # The language's number stands in for the id, to tell the scores of each language apart.
-    scores = identify_language(sample.select(F.xxhash64("lang").alias("doc_id"), "text"), model)
+    scores = identify_language(long.select(F.xxhash64("lang").alias("doc_id"), "text"), model)
     limits = scores.groupBy("doc_id").agg(F.percentile_approx("score", F.lit(UNSURE_SHARE), F.lit(10_000)).alias("limit"))
     return limits.agg(F.min("limit")).first()[0] or 0.0
 

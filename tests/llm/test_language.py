@@ -75,3 +75,14 @@ def test_stage_keeps_texts_of_an_unlabelled_corpus(spark):
     rows = [(i, None, text("aa", rng, 60)) for i in range(20)] + [(20, None, "12 %%"), (21, None, None), (22, None, "ka")]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {*range(20), 22}
+
+
+def test_limit_is_read_from_all_texts(spark):
+    rng = random.Random(9)
+    schema = "doc_id long, lang string, text string"
+    model = train(spark.createDataFrame([(i, lang, text(lang, rng, 40)) for i, lang in enumerate(["aa", "bb", "cc"] * 100)], schema))
+    # Texts partly in another language, so that their scores differ widely.
+    rows = [(i, "aa", text("aa", rng, 40) + text("bb", rng, rng.randint(0, 40))) for i in range(6000)]
+    docs = spark.createDataFrame(rows, schema).repartition(4).cache()
+    scores = np.sort([r.score for r in identify_language(docs, model).collect()])
+    assert abs(np.searchsorted(scores, language.least_score(docs, model)) - language.UNSURE_SHARE * len(rows)) <= 1
