@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.times import parse_utc
@@ -35,7 +35,8 @@ def read_market_file(spark: SparkSession, path: str) -> DataFrame:
     """The long load table of all areas in a wide CSV file, or in a folder of files with one header.
 
     Columns are read by position, as names that differ only in case are different areas but the same column to Spark.
-    Lines become one array of cells, from which each area takes its three, so the plan doesn't grow with the areas.
+    Lines become one array of cells, from which each area takes its three, so the plan doesn't grow with the areas,
+    and only those three go on in the area's row.
     Empty and unreadable cells are null; an area has no row where all three are.
     """
     header = [name or "" for name in spark.read.csv(path).first() or []]
@@ -43,8 +44,13 @@ def read_market_file(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.csv(path, header=True, schema=", ".join(f"_{i} string" for i in range(len(header))))
     areas = json.dumps([{"area": area, "at": at} for area, at in positions.items()])
     layout = F.from_json(F.lit(areas), "array<struct<area: string, at: array<int>>>")
-    cells = lines.select(parse_utc(f"_{header.index(TIME_COLUMN)}").alias("timestamp"), F.array(*lines.columns).alias("_cells"),
-                         F.explode(layout).alias("_area"))
-    values = [F.get("_cells", F.get("_area.at", F.lit(i))).try_cast("double").alias(name) for i, name in enumerate(AREA_COLUMNS.values())]
-    long = cells.filter(F.col("timestamp").isNotNull()).select("_area.area", "timestamp", *values)
+
+    def by_area(cells: Column) -> Column:
+        return F.transform(layout, lambda area: F.struct(area["area"].alias("area"), *(
+            F.get(cells, F.get(area["at"], F.lit(i))).try_cast("double").alias(name) for i, name in enumerate(AREA_COLUMNS.values()))))
+
+    # As the one element of an outer array, a line's cells are put together once and not again for each area.
+    found = lines.select(parse_utc(f"_{header.index(TIME_COLUMN)}").alias("timestamp"),
+                         F.inline(F.get(F.transform(F.array(F.array(*lines.columns)), by_area), F.lit(0))))
+    long = found.filter(F.col("timestamp").isNotNull()).select("area", "timestamp", *AREA_COLUMNS.values())
     return long.dropna("all", subset=list(AREA_COLUMNS.values()))

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -28,3 +29,15 @@ def test_every_missing_column_is_named(spark, tmp_path):
     assert f"B{WIND}" not in str(error.value)
     with pytest.raises(MissingColumnsError, match="no area"):
         market_files.area_positions(["utc_timestamp", "x"])
+
+
+def test_rows_of_an_area_do_not_carry_the_whole_line(spark, tmp_path):
+    """Work grows with the cells of the file, not with areas times cells."""
+    areas = [f"A{i}" for i in range(300)]
+    (tmp_path / "market.csv").write_text("\n".join([
+        ",".join(["utc_timestamp", *(a + end for a in areas for end in market_files.AREA_COLUMNS)]),
+        ",".join(["2019-01-01T00:00:00Z", *map(str, range(900))])]))
+    got = market_files.read_market_file(spark, str(tmp_path / "market.csv"))
+    assert {r.area: tuple(r[2:]) for r in got.collect()} == {a: (3 * i, 3 * i + 1, 3 * i + 2) for i, a in enumerate(areas)}
+    carried = re.findall(r"Generate .*?\), \[([^\[\]]*)\], (?:true|false), \[", got._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#\d+", "", names) for names in carried] == ["_0"]  # the line's time
