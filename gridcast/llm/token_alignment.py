@@ -41,6 +41,9 @@ from gridcast.session import scratch_dir
 #: Texts aligned at once, and texts whose pairs of ids are counted before they are shuffled.
 ALIGNED_BYTES = 1_000_000
 CHUNK_BYTES = 8_000_000
+#: A chunk is one large row. Files are written and read a row group at a time, so a group is closed after a few chunks
+#: instead of the usual hundred rows at least.
+FEW_CHUNKS = {"parquet.block.size": 16_000_000, "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
 
 #: How byte-level vocabularies split texts before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -205,21 +208,21 @@ def aligned_documents(docs: DataFrame, a_file: str, b_file: str, folder: str) ->
         if chunk:
             yield chunk.row()
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                own = {name: batch[name][row].values for name in batch.schema.names if name != "chunk"}
-                ends, index, times = (np.asarray(own[c]).astype(np.int64) for c in ("pair_ends", "pair_index", "times"))
-                counts = own["counts"].flatten() if own["counts"] is not None else [[]] * 3
-                place, n, best = (np.asarray(c).astype(np.int64) for c in counts)
-                n[place], best[place] = n.copy(), best.copy()
-                sums = [np.concatenate(([0], np.cumsum(times * of[index]))) for of in (best, n)]
-                totals = [np.diff(s[ends], prepend=0) for s in sums]
-                columns = [own[c].cast(pa.int64()) for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
-                yield pa.record_batch([*columns, *map(pa.array, totals), own["groups"], own["n_group_links"]],
-                                      [f.split()[0] for f in ALIGNED.split(", ")])
-
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(chunks, CHUNKS).write.parquet(f"{folder}/chunks")
+    def finish(stored: pa.Table, counts: pa.Table) -> pa.Table:
+        """Look up the counts of one chunk's pairs."""
+        own = {name: stored[name].combine_chunks().flatten() for name in stored.schema.names if name != "chunk"}
+        ends, index, times = (np.asarray(own[c]).astype(np.int64) for c in ("pair_ends", "pair_index", "times"))
+        place = np.asarray(counts["place"])
+        n, best = (np.zeros(len(place), dtype=np.int64) for _ in range(2))
+        n[place], best[place] = counts["n"], counts["best"]
+        sums = [np.concatenate(([0], np.cumsum(times * of[index]))) for of in (best, n)]
+        totals = [np.diff(s[ends], prepend=0) for s in sums]
+        columns = [own[c].cast(pa.int64()) for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
+        return pa.table([*columns, *map(pa.array, totals), own["groups"], own["n_group_links"]],
+                        [f.split()[0] for f in ALIGNED.split(", ")])
+
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(chunks, CHUNKS).write.options(
+        **FEW_CHUNKS).parquet(f"{folder}/chunks")
     stored = spark.read.parquet(f"{folder}/chunks")
     pairs = stored.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "p")).select(
         "chunk", "place", F.col("p.pairs").alias("pair"), F.col("p.documents").alias("documents"))
@@ -227,9 +230,8 @@ def aligned_documents(docs: DataFrame, a_file: str, b_file: str, folder: str) ->
     # An A id has at most as many partners as B has ids.
     highest = F.max("n").over(Window.partitionBy(F.floor(F.col("pair") / n_b)))
     counts = counts.select("pair", "n", (F.col("n") == highest).cast("int").alias("best"))
-    by_chunk = pairs.select("chunk", "place", "pair").join(counts, "pair").groupBy("chunk").agg(
-        F.collect_list(F.struct("place", "n", "best")).alias("counts"))
-    return stored.drop("pairs", "documents").join(by_chunk, "chunk", "left").mapInArrow(finish, ALIGNED)
+    counted = pairs.select("chunk", "place", "pair").join(counts, "pair").select(F.col("chunk").alias("chunk"), "place", "n", "best")
+    return stored.drop("pairs", "documents").groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(finish, ALIGNED)
 
 
 def token_links(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:

@@ -3,8 +3,10 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridcast.llm import token_alignment
@@ -118,3 +120,11 @@ def test_all_documents(spark, request, folder, files):
         if got[d.doc_id].n_a:
             assert got[d.doc_id].n_a == len(a.encode(f" {d.text}").ids)
     assert sum(r.n_a > 0 for r in got.values()) > len(docs) / 2
+
+
+def test_few_chunks_share_a_row_group(spark, tmp_path):
+    """Readers hold a whole row group, so a task's memory must not grow with the chunks in a file."""
+    rows = spark.range(8, numPartitions=1).select(F.transform(F.sequence(F.lit(1), F.lit(1_000_000)), lambda i: F.xxhash64("id", i)))
+    rows.toDF("pairs").write.options(**token_alignment.FEW_CHUNKS).parquet(f"{tmp_path}/chunks")
+    file, = tmp_path.glob("chunks/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups >= 3
