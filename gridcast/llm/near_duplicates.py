@@ -13,14 +13,15 @@ Half of the bands are drawn with weights and half without, so that texts alike i
 either way meet.
 
 In a large bucket each text is compared with one leader, so a large group of
-copies costs one comparison per text. Those unlike it go on in smaller buckets,
-named by further samples as well: texts that have little more in common than a
-frequent passage part ways there, while copies stay together and get a leader of
-their own, until a bucket is small enough to compare all. The text that meets
-most others leads. Texts like a leader leave the bucket with it; their links to texts
-unlike the leader are found at the end, by comparing both sides block by block.
-Both similarities obey the triangle inequality, which rules out most of the texts
-unlike the leader beforehand.
+copies costs one comparison per text. Those unlike it go on in buckets named by
+their rarest shingles, of which similar texts always share one: texts that have
+little more in common than a frequent passage part ways there, and no link is
+lost. Copies stay together and get a leader of their own. After a few leaders all
+texts still left in a large bucket are compared with each other, block by block.
+The text that meets most others leads. Texts like a leader leave the bucket with it;
+their links to texts unlike the leader are found at the end, by comparing both sides
+block by block. Both similarities obey the triangle inequality, which rules out most
+of the texts unlike the leader beforehand.
 
 Edge cases: equal texts always share a class, but texts without words (null,
 empty, only signs) stay alone; a text of fewer than five words is one shingle;
@@ -30,7 +31,7 @@ but represent a class only if no member has one; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,9 +48,9 @@ MIN_SIMILARITY = 0.8
 #: Bands of each kind, with and without weights.
 BANDS, BAND_SAMPLES = 16, 4
 SMALL_BUCKET = 12
-#: Further samples that name the next bucket of texts unlike their leader.
-SPLIT_SAMPLES = 2
-#: Texts like a leader and texts unlike it are compared in blocks of about so many bytes.
+#: So many leaders are tried in a large bucket before all texts left there are compared with each other.
+LEADERS = 2
+#: Sides of many texts are compared in blocks of about so many bytes.
 BLOCK_BYTES = 1_000_000
 #: Added to each text's size, so that a block of short texts does not hold too many.
 TEXT_BYTES = 500
@@ -155,6 +156,23 @@ def signatures(texts: Texts, idf: np.ndarray, tables: tuple[np.ndarray, ...]) ->
     return bands.view(np.int64), mixed(samples[:, ::BAND_SAMPLES]).astype(np.uint32).view(np.int32), np.diff(before) > 0
 
 
+def rare_shingles(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each text, and how many lie before each text.
+
+    What follows them weighs less than ``MIN_SIMILARITY`` of the text, with and without weights. Two texts that share
+    none of them have no more than that in common, so they are not similar.
+    """
+    found, counts, before = weighted_shingles(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(before))
+    order = np.lexsort((found, -idf[_cells(found)], text))
+    kept = np.zeros(len(found), dtype=bool)
+    for weights in (_weights(found, counts, idf)[order], np.ones(len(found))):
+        sums = np.concatenate(([0], np.cumsum(weights)))
+        start, total = sums[before[text]], sums[before[text + 1]] - sums[before[text]]
+        kept |= sums[:-1] - start <= (1 - MIN_SIMILARITY + 1e-6) * total
+    return found[order][kept], np.concatenate(([0], np.cumsum(kept)))[before]
+
+
 def _similarities(a: Texts, place: np.ndarray, b: Texts, idf: np.ndarray) -> np.ndarray:
     """Jaccard similarities of text ``place[i]`` of ``a`` and text i of ``b``, with and without weights (2 x texts)."""
     (hash_a, count_a, before_a), (hash_b, count_b, before_b) = weighted_shingles(a), weighted_shingles(b)
@@ -169,8 +187,8 @@ def _similarities(a: Texts, place: np.ndarray, b: Texts, idf: np.ndarray) -> np.
     return out
 
 
-def _first_similar(a: Texts, b: Texts, idf: np.ndarray) -> np.ndarray:
-    """For each text of ``b`` the place of a text of ``a`` that is similar enough, or -1.
+def _all_similar(a: Texts, b: Texts, idf: np.ndarray) -> np.ndarray:
+    """Which texts of ``b`` (rows) and ``a`` (columns) are similar enough.
 
     Sums over shared shingles are matrix products. The n-th time a shingle occurs in a text counts as a unit of its
     own, which weighs what it adds to the shingle's weight.
@@ -208,10 +226,35 @@ def _first_similar(a: Texts, b: Texts, idf: np.ndarray) -> np.ndarray:
         plain += own[1][:, first] @ own[0][:, first].T
     sizes = [np.diff(before) for _, _, before in sides]
     similar = weighted >= MIN_SIMILARITY * np.maximum(totals[1][:, None] + totals[0] - weighted, 1e-12)
-    similar |= plain / np.maximum(sizes[1][:, None] + sizes[0] - plain, 1) >= MIN_SIMILARITY
+    return similar | (plain / np.maximum(sizes[1][:, None] + sizes[0] - plain, 1) >= MIN_SIMILARITY)
+
+
+def _first_similar(a: Texts, b: Texts, idf: np.ndarray) -> np.ndarray:
+    """For each text of ``b`` the place of a text of ``a`` that is similar enough, or -1."""
+    similar = _all_similar(a, b, idf)
     return np.where(similar.any(axis=1), similar.argmax(axis=1), -1)
 
 
+def _one_class_links(a: Texts, b: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of one link for each text of ``b`` that has any: enough if ``a`` is one class already."""
+    place = _first_similar(a, b, idf)
+    found = np.flatnonzero(place >= 0)
+    return place[found], found
+
+
+def _joining_links(a: Texts, b: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of links that join the same texts as all links do, without a pair for any two copies."""
+    similar = _all_similar(a, b, idf)
+    joined, links = np.arange(len(a)), [np.zeros((0, 2), dtype=np.int64)]
+    for row in np.flatnonzero(similar.any(axis=1)):
+        near = np.flatnonzero(similar[row])
+        classes, first = np.unique(joined[near], return_index=True)
+        links.append(np.stack((near[first], np.full(len(first), row)), axis=1))
+        if len(classes) > 1:
+            joined[np.isin(joined, classes)] = classes[0]
+    return tuple(np.concatenate(links).T)
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """Similarities of the pairs (a, b) with and without weights; pairs without a leader are kept only if they link."""
 
@@ -246,6 +289,19 @@ def _links_past_leaders(scores: DataFrame, texts: DataFrame, idf) -> DataFrame:
     reach = 1 - MIN_SIMILARITY + 1e-9
     near = (F.col("weighted") >= F.col("least_weighted") - reach) | (F.col("plain") >= F.col("least_plain") - reach)
     met = met.join(bounds, "leader").filter(like | near).select("leader", "text_key", "size", like.alias("like"))
+    return _block_links(met, texts, idf, _one_class_links)
+
+
+def _links_among(left: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """Links (a, b) that join all similar texts of each bucket."""
+    several = left.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    left = left.join(several, "bucket").join(texts.select("text_key", "size"), "text_key").select(
+        F.col("bucket").alias("leader"), "text_key", "size", F.explode(F.array(F.lit(True), F.lit(False))).alias("like"))
+    return _block_links(left, texts, idf, _joining_links)
+
+
+def _block_links(met: DataFrame, texts: DataFrame, idf, links: Callable) -> DataFrame:
+    """Links (a, b) between both sides (``like`` or not) of each leader's texts, compared block by block."""
     blocks = met.groupBy("leader").agg(*(
         F.ceil(F.sum(F.when(side, F.col("size"))) / BLOCK_BYTES).cast("int").alias(name)
         for side, name in ((F.col("like"), "like_blocks"), (~F.col("like"), "unlike_blocks"))))
@@ -263,9 +319,8 @@ def _links_past_leaders(scores: DataFrame, texts: DataFrame, idf) -> DataFrame:
     def compare(like: pa.Table, unlike: pa.Table) -> pa.Table:
         if not len(like) or not len(unlike):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        place = _first_similar(column_texts(like["text"]), column_texts(unlike["text"]), idf.value)
-        found = np.flatnonzero(place >= 0)
-        return pa.table({"a": like["text_key"].take(pa.array(place[found])), "b": unlike["text_key"].take(pa.array(found))})
+        a, b = links(column_texts(like["text"]), column_texts(unlike["text"]), idf.value)
+        return pa.table({"a": like["text_key"].take(pa.array(a)), "b": unlike["text_key"].take(pa.array(b))})
 
     return dealt(met.filter("like"), "like_block", "unlike_block").cogroup(
         dealt(met.filter("not like"), "unlike_block", "like_block")).applyInArrow(compare, "a long, b long")
@@ -281,12 +336,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables()
         for batch in text_chunks(batches):
-            bands, samples, filled = signatures(column_texts(batch["text"]), idf.value, tables)
-            lists = (pa.array([own if f else None for own, f in zip(values, filled)], pa.list_(kind))
-                     for values, kind in ((bands, pa.int64()), (samples, pa.int32())))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], *lists], ["doc_id", "text_key", "buckets", "samples"])
+            bands, _, filled = signatures(column_texts(batch["text"]), idf.value, tables)
+            buckets = pa.array([own if f else None for own, f in zip(bands, filled)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], buckets], ["doc_id", "text_key", "buckets"])
 
-    documents.mapInArrow(sign, "doc_id long, text_key long, buckets array<long>, samples array<int>").write.parquet(f"{folder}/signed")
+    documents.mapInArrow(sign, "doc_id long, text_key long, buckets array<long>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     _links(documents, signed, folder, idf)
     links = spark.read.parquet(f"{folder}/links")
@@ -306,9 +360,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def _links(documents: DataFrame, signed: DataFrame, folder: str, idf) -> None:
-    """Write links that join all similar texts which share a bucket."""
+    """Write links that join all similar texts which share a bucket, whatever its size."""
     spark = documents.sparkSession
-    entries = signed.select("text_key", F.posexplode("buckets").alias("band", "bucket")).distinct()
+    entries = signed.select("text_key", F.explode("buckets").alias("bucket")).distinct()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     entries.join(sizes, "bucket").write.parquet(f"{folder}/entries/0")
     entries = spark.read.parquet(f"{folder}/entries/0")
@@ -317,8 +371,13 @@ def _links(documents: DataFrame, signed: DataFrame, folder: str, idf) -> None:
      .groupBy("text_key").agg(F.first("text").alias("text"))
      .withColumn("size", F.octet_length("text") + TEXT_BYTES).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-    signed.groupBy("text_key").agg(F.first("samples").alias("samples")).write.parquet(f"{folder}/samples")
-    samples = spark.read.parquet(f"{folder}/samples")
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            found, before = rare_shingles(column_texts(batch["text"]), idf.value)
+            buckets = pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(found.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["text_key"], buckets], ["text_key", "buckets"])
+
     number, alike = 0, F.greatest("weighted", "plain") >= MIN_SIMILARITY
     while True:
         order = F.xxhash64("text_key", "bucket")
@@ -338,19 +397,22 @@ def _links(documents: DataFrame, signed: DataFrame, folder: str, idf) -> None:
         pairs = pairs.groupBy("a", "b").agg(F.max("a_leads").alias("a_leads"), F.max("b_leads").alias("b_leads"))
         _compared(pairs, texts, idf).write.parquet(f"{folder}/scores/{number}")
         found = spark.read.parquet(f"{folder}/scores/{number}").filter(alike)
-        # Go on with the texts of large buckets that are unlike the leader, in buckets named by further samples of the band's kind.
+        # Go on with the texts of large buckets that are unlike the leader.
         done = led.join(found, ["a", "b"]).select("bucket", "text_key").union(leaders.select("bucket", "leader"))
-        left = large.select("text_key", "band", "bucket").join(done.distinct(), ["bucket", "text_key"], "left_anti")
-        further = [F.get("samples", (F.floor(F.col("band") / BANDS) * BANDS + (F.col("band") + 1 + SPLIT_SAMPLES * number + i) % BANDS).cast("int"))
-                   for i in range(SPLIT_SAMPLES)]
+        left = large.select("text_key", "bucket").join(done.distinct(), ["bucket", "text_key"], "left_anti")
+        if number == 0:
+            left = texts.join(left.select("text_key").distinct(), "text_key").select("text_key", "text").mapInArrow(
+                rarest, "text_key long, buckets array<long>").select("text_key", F.explode("buckets").alias("bucket"))
         number += 1
-        (left.join(samples, "text_key").select("text_key", "band", F.xxhash64("bucket", *further).alias("bucket"))
-         .write.parquet(f"{folder}/entries/{number}"))
+        left.write.parquet(f"{folder}/entries/{number}")
         entries = spark.read.parquet(f"{folder}/entries/{number}")
-        if entries.isEmpty():
+        if number > LEADERS or entries.isEmpty():
             break
     scores = spark.read.parquet(f"{folder}/scores/*")
-    scores.filter(alike).select("a", "b").union(_links_past_leaders(scores, texts, idf)).write.parquet(f"{folder}/links")
+    links = scores.filter(alike).select("a", "b").union(_links_past_leaders(scores, texts, idf))
+    if not entries.isEmpty():
+        links = links.union(_links_among(entries, texts, idf))
+    links.write.parquet(f"{folder}/links")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

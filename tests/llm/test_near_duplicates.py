@@ -8,6 +8,7 @@ from gridcast.llm import near_duplicates
 from gridcast.llm.components import connected_components
 from gridcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from gridcast.llm.text_arrays import column_texts
+from gridcast.session import scratch_dir
 
 SCHEMA = "doc_id long, text string, text_key string"
 
@@ -128,3 +129,43 @@ def test_copies_of_frequent_texts_share_a_bucket():
     idf[near_duplicates._cells(found[:before[1]])] = 0.2
     buckets, _, _ = near_duplicates.signatures(texts, idf, near_duplicates._tables())
     assert (buckets[1:] == buckets[0]).any(axis=1).sum() >= 398
+
+
+def crowded(count, groups, shared):
+    """Made-up texts that share a passage: ``groups`` groups of ``count`` texts alike, and one text like no other for each."""
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(100_000)]
+    passage, texts = rng.choices(words, k=shared), []
+    for _ in range(groups):
+        own = rng.choices(words, k=200 - shared)
+        texts += [passage + own[:-12] + rng.choices(words, k=12) for _ in range(count)]
+        texts.append(passage + rng.choices(words, k=200 - shared))
+    return [" ".join(t) for t in texts]
+
+
+def groups_of(links):
+    found = {}
+    for r in connected_components(links).collect():
+        found.setdefault(r.component, set()).add(r.node)
+    return sorted(map(sorted, found.values()))
+
+
+def test_a_crowded_bucket_loses_no_link(spark):
+    texts = crowded(count=2, groups=40, shared=100)
+    assert all(jaccard(a, b) >= 0.8 for a, b in zip(texts[::3], texts[1::3]))
+    documents = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, text_key long")
+    signed = documents.selectExpr("doc_id", "text_key", "array(1L) buckets")
+    idf = spark.sparkContext.broadcast(near_duplicates.shingle_weights(documents))
+    folder = scratch_dir(spark, "test-links")
+    near_duplicates._links(documents, signed, folder, idf)
+    assert groups_of(spark.read.parquet(f"{folder}/links")) == [[i, i + 1] for i in range(0, 120, 3)]
+
+
+def test_texts_left_by_all_leaders_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 8_000)
+    texts = crowded(count=3, groups=8, shared=100)
+    left = spark.createDataFrame([(i, 1) for i in range(len(texts))] + [(0, 2)], "text_key long, bucket long")
+    documents = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "text_key long, text string, size long")
+    idf = spark.sparkContext.broadcast(near_duplicates.shingle_weights(documents))
+    links = near_duplicates._links_among(left, documents, idf).filter("a != b")
+    assert groups_of(links) == [[i, i + 1, i + 2] for i in range(0, 32, 4)]
