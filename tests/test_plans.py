@@ -38,3 +38,10 @@ def test_points_window_prunes_partitions(spark, sf, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "p"))
     plan = _plan(features.read_points_window(stored, start="2019-01-01T00:00:00Z", stop="2019-01-03T00:00:00Z"))
     assert "PartitionFilters: [isnotnull(_month" in plan or "_month" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_points_of_an_hour_are_gathered_before_the_shuffle(spark):
+    from gridcast.plans import features
+    points = spark.sql("select 'A' area, timestamp'2019-01-01' _time, 'features_hourly' _measurement, 'load_mw' _field, "
+                       "cast(id as double) _value from range(2)")
+    assert _plan(features.read_points_window(points)).count("Exchange hashpartitioning") == 1
