@@ -55,3 +55,11 @@ def test_only_full_hours_fill_a_window(spark):
     assert got == {("none", "2019-01-01"): (720, 720), ("none", "2019-01-31"): (24, 24), ("s", "2019-01-31"): (24, 23)}
     short = payloads.weather_chunk_plan(areas, "2019-01-01", "2019-01-02")
     assert {r.station for r in payloads.weather_backfill_plan(short, panel).collect()} == {"none"}
+
+
+def test_merged_rows_are_narrow(spark, data_root):
+    # Each task sorts its rows by station and time, so every column more takes memory for all of them.
+    node = jobs.merge_weather_sources(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Union":
+        node = node.children().head()
+    assert node.output().size() == 10
