@@ -282,26 +282,31 @@ def _links_past_leaders(scores: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """
     met = scores.filter("a_leads").select(F.col("a").alias("leader"), F.col("b").alias("text_key"), "weighted", "plain").union(
         scores.filter("b_leads").select("b", "a", "weighted", "plain")).distinct()
-    met = met.join(texts.select("text_key", "size"), "text_key")
     like = F.greatest("weighted", "plain") >= MIN_SIMILARITY
     # A text can link to one like the leader only if it is at most one link's distance farther from the leader.
     bounds = met.groupBy("leader").agg(*(F.min(F.when(like, F.col(c))).alias(f"least_{c}") for c in ("weighted", "plain")))
     reach = 1 - MIN_SIMILARITY + 1e-9
     near = (F.col("weighted") >= F.col("least_weighted") - reach) | (F.col("plain") >= F.col("least_plain") - reach)
-    met = met.join(bounds, "leader").filter(like | near).select("leader", "text_key", "size", like.alias("like"))
+    met = met.join(bounds, "leader").filter(like | near).select("leader", "text_key", like.alias("like"))
     return _block_links(met, texts, idf, _one_class_links)
 
 
 def _links_among(left: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """Links (a, b) that join all similar texts of each bucket."""
     several = left.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    left = left.join(several, "bucket").join(texts.select("text_key", "size"), "text_key").select(
-        F.col("bucket").alias("leader"), "text_key", "size", F.explode(F.array(F.lit(True), F.lit(False))).alias("like"))
+    left = left.join(several, "bucket").select(
+        F.col("bucket").alias("leader"), "text_key", F.explode(F.array(F.lit(True), F.lit(False))).alias("like"))
     return _block_links(left, texts, idf, _joining_links)
 
 
 def _block_links(met: DataFrame, texts: DataFrame, idf, links: Callable) -> DataFrame:
-    """Links (a, b) between both sides (``like`` or not) of each leader's texts, compared block by block."""
+    """Links (a, b) between both sides (``like`` or not) of each leader's texts, compared block by block.
+
+    The number of blocks and both sides need the same rows, so these are put together once and stored.
+    """
+    path = scratch_dir(met.sparkSession, "leaders-texts")
+    met.join(texts.select("text_key", "size"), "text_key").write.parquet(path)
+    met = met.sparkSession.read.parquet(path)
     blocks = met.groupBy("leader").agg(*(
         F.ceil(F.sum(F.when(side, F.col("size"))) / BLOCK_BYTES).cast("int").alias(name)
         for side, name in ((F.col("like"), "like_blocks"), (~F.col("like"), "unlike_blocks"))))
@@ -389,7 +394,9 @@ def _links(documents: DataFrame, signed: DataFrame, folder: str, idf) -> None:
         within = within.select("keys", F.explode("keys").alias("a")).select("a", F.explode("keys").alias("b"))
         # The text that meets most others in all its buckets leads: edited copies are closer to their origin than to each other.
         met = sized.groupBy("text_key").agg(F.sum("n").alias("met"))
-        leaders = large.join(met, "text_key").groupBy("bucket").agg(F.max_by("text_key", F.struct("met", order)).alias("leader"))
+        (large.join(met, "text_key").groupBy("bucket").agg(F.max_by("text_key", F.struct("met", order)).alias("leader"))
+         .write.parquet(f"{folder}/leaders/{number}"))
+        leaders = spark.read.parquet(f"{folder}/leaders/{number}")
         led = large.join(leaders, "bucket").filter("leader != text_key").select(
             "bucket", "text_key", F.least("leader", "text_key").alias("a"), F.greatest("leader", "text_key").alias("b"))
         pairs = within.filter("a < b").select("a", "b", F.lit(False).alias("a_leads"), F.lit(False).alias("b_leads")).union(

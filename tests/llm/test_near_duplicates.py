@@ -169,3 +169,16 @@ def test_texts_left_by_all_leaders_are_compared(spark, monkeypatch):
     idf = spark.sparkContext.broadcast(near_duplicates.shingle_weights(documents))
     links = near_duplicates._links_among(left, documents, idf).filter("a != b")
     assert groups_of(links) == [[i, i + 1, i + 2] for i in range(0, 32, 4)]
+
+
+def test_texts_of_leaders_are_put_together_once(spark, capsys):
+    texts = crowded(count=2, groups=1, shared=100)
+    documents = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "text_key long, text string, size long")
+    scores = spark.createDataFrame([(0, 1, True, False, 0.9, 0.9), (0, 2, True, False, 0.7, 0.7)],
+                                   "a long, b long, a_leads boolean, b_leads boolean, weighted double, plain double")
+    idf = spark.sparkContext.broadcast(near_duplicates.shingle_weights(documents))
+    links = near_duplicates._links_past_leaders(scores, documents, idf)
+    capsys.readouterr()
+    links.explain()
+    assert capsys.readouterr().out.count("Join") == 4  # each side with its blocks and texts
+    assert links.count() == 0
