@@ -17,7 +17,7 @@ from gridcast.functions.values import is_finite
 from gridcast.operators.clean import TEST_START, any_not_finite
 from gridcast.plans.daylight import add_daylight_by_utc_date
 from gridcast.plans.features import add_lags, hour_and_month, matched_on_full_hours, with_country
-from gridcast.plans.forecast import LABEL
+from gridcast.plans.forecast import LABEL, grouped_for_fits
 from gridcast.plans.holidays import calendar_flags
 
 NEXT_DAY_FEATURES = ["daylight_hours", "daylight_seconds", "weekday", "is_weekend", "is_holiday", "hour", "month",
@@ -71,7 +71,7 @@ def forecast_next_day(rows: DataFrame, params: TreeParams = TreeParams()) -> Dat
             forecast[complete] = trees.predict(np.stack(coming["inputs"][complete]))
         return coming.assign(forecast_mw=forecast)[names]
 
-    return rows.filter("is_next or complete").groupBy("area").applyInPandas(fit, FORECAST)
+    return grouped_for_fits(rows.filter("is_next or complete"), "area").applyInPandas(fit, FORECAST)
 
 
 def backtest_next_day(rows: DataFrame, start: str = TEST_START, months: int = 12, params: TreeParams = TreeParams()) -> DataFrame:
@@ -103,5 +103,5 @@ def backtest_next_day(rows: DataFrame, start: str = TEST_START, months: int = 12
         return pd.DataFrame([[*key, len(train), len(test), *errors(trees.predict(np.stack(test["inputs"])) - load),
                               *errors(test["provider_mw"].to_numpy() - load)]], columns=names)
 
-    return used.select("area", "month", "at", "load", "provider_mw", "inputs", "is_test").groupBy("area", "month").applyInPandas(
-        fit, BACKTEST)
+    used = used.select("area", "month", "at", "load", "provider_mw", "inputs", "is_test")
+    return grouped_for_fits(used, "area", "month").applyInPandas(fit, BACKTEST)
