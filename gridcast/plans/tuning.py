@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.boosted_trees import TreeParams, fit_trees
 from gridcast.functions.times import utc_instant
 from gridcast.operators.clean import TEST_START
-from gridcast.plans.forecast import LABEL
+from gridcast.plans.forecast import LABEL, grouped_for_fits
 from gridcast.session import scratch_dir
 
 DEPTHS = (4, 6, 8)
@@ -59,10 +59,10 @@ def tune_forecasters(rows: DataFrame, features: list[str], depths: tuple[int, ..
         return pd.DataFrame([[*key, *errors]], columns=score_names)
 
     by_depth = rows.filter("is_train").withColumn("max_depth", F.explode(F.array(*map(F.lit, depths))))
-    by_depth.groupBy("area", "max_depth").applyInPandas(search, CANDIDATES).write.parquet(f"{path}/candidates")
+    grouped_for_fits(by_depth, "area", "max_depth").applyInPandas(search, CANDIDATES).write.parquet(f"{path}/candidates")
     order = Window.partitionBy("area").orderBy("valid_rmse", "max_depth", "iterations")
     candidates = spark.read.parquet(f"{path}/candidates").withColumn("chosen", F.row_number().over(order) == 1)
     best = candidates.filter("chosen").select("area", "max_depth", "iterations")
-    rows.join(best, "area").groupBy("area").applyInPandas(score, SCORES).write.parquet(f"{path}/scores")
+    grouped_for_fits(rows.join(best, "area"), "area").applyInPandas(score, SCORES).write.parquet(f"{path}/scores")
     scores = spark.read.parquet(f"{path}/scores").withColumn("chosen", F.lit(True))
     return candidates.join(scores, ["area", "chosen"], "left").select(*candidate_names, "chosen", "test_rmse", "test_mae")
